@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BETA = "org.apache.commons.math3.special.Beta"
@@ -57,27 +57,31 @@ def _t_cdf_upper_half(t: Column, df: Column) -> Column:
     return 1 - 0.5 * regularized_beta(df / (df + t * t), df / 2, F.lit(0.5))
 
 
-def t_quantile(p: float, df: Column, iterations: int = 8) -> Column:
-    """Quantile of Student's t for a probability ``p`` in (0.5, 1), per row's ``df``.
+def with_t_quantile(frame: DataFrame, p: float, df_col: str, out: str, iterations: int = 8) -> DataFrame:
+    """Adds ``out``: the quantile of Student's t at probability ``p`` in (0.5, 1) on each row's df.
 
     Starts from the Cornish-Fisher expansion around the normal quantile and refines with
-    Newton steps on the exact distribution function; the CDF is concave above 0, so the
-    steps approach the root monotonically.
+    Newton steps on the exact distribution function. Each step is its own projection, so
+    the expression does not grow with the number of steps. The CDF is concave above 0,
+    which makes the steps approach the root from below.
     """
     if not 0.5 < p < 1:
         raise ValueError("p must lie in (0.5, 1)")
     z = math.sqrt(2.0) * _erf_inv_py(2 * p - 1)
-    d = df.cast("double")
+    d = F.col(df_col).cast("double")
     g1 = (z ** 3 + z) / 4
     g2 = (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96
     g3 = (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / 384
-    t = F.lit(z) + g1 / d + g2 / (d * d) + g3 / (d * d * d)
-    log_c = log_gamma((d + 1) / 2) - log_gamma(d / 2) - 0.5 * F.log(d * F.lit(math.pi))
+    tmp, logc = f"_{out}_t", f"_{out}_logc"
+    frame = frame.withColumn(tmp, F.when(d > 0, F.lit(z) + g1 / d + g2 / (d * d) + g3 / (d * d * d)))
+    frame = frame.withColumn(
+        logc, log_gamma((d + 1) / 2) - log_gamma(d / 2) - 0.5 * F.log(d * F.lit(math.pi)))
+    t = F.col(tmp)
     for _ in range(iterations):
-        density = F.exp(log_c - (d + 1) / 2 * F.log1p(t * t / d))
-        t = t - (_t_cdf_upper_half(t, d) - F.lit(p)) / density
-        t = F.greatest(t, F.lit(0.0))
-    return F.when(d > 0, t)
+        density = F.exp(F.col(logc) - (d + 1) / 2 * F.log1p(t * t / d))
+        step = t - (_t_cdf_upper_half(t, d) - F.lit(p)) / density
+        frame = frame.withColumn(tmp, F.greatest(step, F.lit(0.0)))
+    return frame.withColumn(out, F.col(tmp)).drop(tmp, logc)
 
 
 def _erf_inv_py(y: float) -> float:

@@ -30,45 +30,46 @@ def approx_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[s
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float],
                     band: float = 0.002, accuracy: int = 100000) -> DataFrame:
-    """Per group: ``n`` and exact quantiles with linear interpolation (position p (n - 1) from 0)."""
+    """Per group: ``n`` and exact quantiles with linear interpolation (position p (n - 1) from 0).
+
+    For each requested level, the rows below its bracket collapse into one row keyed by
+    negative infinity, the rows inside it are counted per distinct value, and one running
+    sum over that short sorted list gives every value's rank.
+    """
     by = list(by)
     names = list(probs)
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
     small = int(math.ceil(1.0 / band))
-    lo_p = [max(probs[k] - band, 0.0) for k in names]
-    hi_p = [min(probs[k] + band, 1.0) for k in names]
     stats = vals.groupBy(*by).agg(
         F.count("_v").alias("n"),
-        F.percentile_approx("_v", lo_p, accuracy).alias("_lo"),
-        F.percentile_approx("_v", hi_p, accuracy).alias("_hi"),
+        F.percentile_approx("_v", [max(probs[k] - band, 0.0) for k in names], accuracy).alias("_lo"),
+        F.percentile_approx("_v", [min(probs[k] + band, 1.0) for k in names], accuracy).alias("_hi"),
     )
     joined = vals.join(stats, by, "inner")
     whole = F.col("n") <= small
-    in_band = [whole | F.col("_v").between(F.col("_lo")[i], F.col("_hi")[i]) for i in range(len(names))]
-    below = [~whole & (F.col("_v") < F.col("_lo")[i]) for i in range(len(names))]
-
-    counts_below = joined.groupBy(*by).agg(
-        *[F.sum(F.when(below[i], 1).otherwise(0)).alias(f"_below{i}") for i in range(len(names))])
-
-    band_ids = F.filter(F.array(*[F.when(in_band[i], F.lit(i)) for i in range(len(names))]),
-                        lambda x: x.isNotNull())
-    freq = (joined.select(*by, "_v", F.explode(band_ids).alias("_k"))
-            .groupBy(*by, "_k", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*by, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = freq.withColumn("_end", F.sum("_c").over(w))
-
-    pos = stats.join(counts_below, by, "inner")
-    located = cum.join(pos.select(*by, "n", *[f"_below{i}" for i in range(len(names))]), by, "inner")
-    below_k = F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(names))]), F.col("_k") + 1)
-    h = F.element_at(F.array(*[F.lit(float(probs[k])) for k in names]), F.col("_k") + 1) * (F.col("n") - 1)
-    end_rank = below_k + F.col("_end")  # values at or below _v, counted from the group's start
-    located = located.select(*by, "_k", "_v", end_rank.alias("_endrank"), h.alias("_h"))
-    picked = located.groupBy(*by, "_k").agg(
-        F.min(F.when(F.col("_endrank") > F.floor("_h"), F.col("_v"))).alias("_x1"),
-        F.min(F.when(F.col("_endrank") > F.ceil("_h"), F.col("_v"))).alias("_x2"),
-        F.first("_h").alias("_h"),
-    )
-    value_col = F.col("_x1") + (F.col("_h") - F.floor("_h")) * (F.col("_x2") - F.col("_x1"))
-    wide = picked.groupBy(*by).agg(
-        *[F.max(F.when(F.col("_k") == i, value_col)).alias(k) for i, k in enumerate(names)])
-    return stats.select(*by, "n").join(wide, by, "inner")
+    keyed = []
+    for i in range(len(names)):
+        below = ~whole & (F.col("_v") < F.col("_lo")[i])
+        inside = whole | F.col("_v").between(F.col("_lo")[i], F.col("_hi")[i])
+        keyed.append(F.when(below, F.struct(F.lit(i).alias("k"), F.lit(float("-inf")).alias("v")))
+                     .when(inside, F.struct(F.lit(i).alias("k"), F.col("_v").alias("v"))))
+    entries = F.filter(F.array(*keyed), lambda x: x.isNotNull())
+    freq = (joined.select(*by, "n", F.explode(entries).alias("_e"))
+            .groupBy(*by, F.col("_e.k").alias("_k"), F.col("_e.v").alias("_x"))
+            .agg(F.count(F.lit(1)).alias("_c"), F.first("n").alias("n")))
+    w = Window.partitionBy(*by, "_k").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = freq.withColumn("_end", F.sum("_c").over(w))
+    levels = F.element_at(F.array(*[F.lit(float(probs[k])) for k in names]), F.col("_k") + 1)
+    h = levels * (F.col("n") - 1)
+    located = ranked.select(*by, "n", "_k", "_x", "_end", F.floor(h).alias("_h1"), F.ceil(h).alias("_h2"),
+                            (h - F.floor(h)).alias("_frac"))
+    aggs = [F.first("n").alias("n")]
+    for i, k in enumerate(names):
+        this = F.col("_k") == i
+        aggs += [F.min(F.when(this & (F.col("_end") > F.col("_h1")), F.col("_x"))).alias(f"_a{i}"),
+                 F.min(F.when(this & (F.col("_end") > F.col("_h2")), F.col("_x"))).alias(f"_b{i}"),
+                 F.max(F.when(this, F.col("_frac"))).alias(f"_f{i}")]
+    picked = located.groupBy(*by).agg(*aggs)
+    return picked.select(*by, "n", *[
+        (F.col(f"_a{i}") + F.col(f"_f{i}") * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(k)
+        for i, k in enumerate(names)])

@@ -108,8 +108,8 @@ def bid_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.bid_report(_orders_cohort(spark, data_dir, WAITPAGE_TEST), WAITPAGE_TEST)
 
 
-def _cancel_wait(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
-    triples = ex.early_cancel_waits(_orders_cohort(spark, data_dir, WAITPAGE_TEST), WAITPAGE_TEST)
+def cancel_wait_from_triples(triples: DataFrame, exact: bool) -> DataFrame:
+    """Count, median and mean wait per arm over distinct (order, arm, wait) triples."""
     counts = triples.groupBy("group_name").agg(
         F.count_distinct("order_id").alias("cancel_order_cnt"),
         F.avg("cancel_duration").alias("avg_cancel_time"))
@@ -119,6 +119,11 @@ def _cancel_wait(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
             .select("group_name", "cancel_order_cnt", "middle_cancel_time", "avg_cancel_time"))
 
 
+def _cancel_wait(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
+    triples = ex.early_cancel_waits(_orders_cohort(spark, data_dir, WAITPAGE_TEST), WAITPAGE_TEST)
+    return cancel_wait_from_triples(triples, exact)
+
+
 def cancel_wait_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders cancelled before any response per arm, with the exact median and mean wait."""
     return _cancel_wait(spark, data_dir, exact=True)
@@ -147,21 +152,18 @@ def _cohort_order_keys(c: DataFrame, key: str) -> DataFrame:
             .distinct())
 
 
-def funnel_long(spark: SparkSession, data_dir: str, user_funnels=USER_FUNNELS,
-                driver_funnels=DRIVER_FUNNELS, spec: ex.ExperimentSpec = WAITPAGE_TEST) -> DataFrame:
-    """Long table (funnel, step, group_name, event_count, actors) of the given funnels.
+def funnels_over(c: DataFrame, user_events: DataFrame | None, driver_events: DataFrame | None,
+                 user_funnels=USER_FUNNELS, driver_funnels=DRIVER_FUNNELS) -> DataFrame:
+    """Long table (funnel, step, group_name, event_count, actors) from a cohort and staged events.
 
-    One scan of each event log serves all of its funnels.
+    One pass over each event log serves all of its funnels.
     """
-    c = _orders_cohort(spark, data_dir, spec)
     parts = []
-    if user_funnels:
-        ue = staged_user_events(spark, data_dir, spec)
-        m = match_steps(ue, user_funnels, F.try_element_at("attribute", F.lit("order_uuid")), "user_id")
+    if user_funnels and user_events is not None:
+        m = match_steps(user_events, user_funnels, F.try_element_at("attribute", F.lit("order_uuid")), "user_id")
         parts.append(attribute_to_arms(m, _cohort_order_keys(c, "order_uuid"), user_funnels))
-    if driver_funnels:
-        de = staged_driver_events(spark, data_dir, spec)
-        m = match_steps(de, driver_funnels, F.try_element_at("attribute", F.lit("order_display_id")),
+    if driver_funnels and driver_events is not None:
+        m = match_steps(driver_events, driver_funnels, F.try_element_at("attribute", F.lit("order_display_id")),
                         "driver_id")
         parts.append(attribute_to_arms(m, _cohort_order_keys(c, "order_display_id"), driver_funnels))
     out = parts[0]
@@ -170,6 +172,15 @@ def funnel_long(spark: SparkSession, data_dir: str, user_funnels=USER_FUNNELS,
     return out
 
 
+def funnel_long(spark: SparkSession, data_dir: str, user_funnels=USER_FUNNELS,
+                driver_funnels=DRIVER_FUNNELS, spec: ex.ExperimentSpec = WAITPAGE_TEST) -> DataFrame:
+    """Funnel long table straight from the raw tables of ``data_dir``."""
+    c = _orders_cohort(spark, data_dir, spec)
+    ue = staged_user_events(spark, data_dir, spec) if user_funnels else None
+    de = staged_driver_events(spark, data_dir, spec) if driver_funnels else None
+    return funnels_over(c, ue, de, user_funnels, driver_funnels)
+
+
 def funnel_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All funnel steps in one long table: per step and arm, the count and distinct actors."""
     return funnel_long(spark, data_dir)
