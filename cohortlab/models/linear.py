@@ -30,21 +30,36 @@ class LinearFit:
 
 def solve_normal_equations(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, terms: list,
                            tol: float = 1e-9) -> LinearFit:
-    """Least squares from X'X, X'y and y'y, dropping aliased columns in order (as R's ``lm`` does)."""
+    """Least squares from X'X, X'y and y'y, dropping aliased columns in order (as R's ``lm`` does).
+
+    An incremental Cholesky factorisation keeps a column when its squared distance from the
+    span of the kept columns exceeds ``tol`` times its own squared norm.
+    """
     p = xtx.shape[0]
     keep: list[int] = []
+    chol = np.zeros((0, 0))
     for j in range(p):
-        trial = keep + [j]
-        sub = xtx[np.ix_(trial, trial)]
-        scale = np.sqrt(np.maximum(np.diag(sub), 1e-300))
-        eig = np.linalg.eigvalsh(sub / np.outer(scale, scale))
-        if eig.min() > tol:
-            keep = trial
+        a_jj = xtx[j, j]
+        if a_jj <= 0:
+            continue
+        if keep:
+            l_vec = np.linalg.solve(chol, xtx[keep, j]) if len(keep) else np.zeros(0)
+            d = a_jj - float(l_vec @ l_vec)
+        else:
+            l_vec, d = np.zeros(0), a_jj
+        if d > tol * a_jj:
+            k = len(keep)
+            grown = np.zeros((k + 1, k + 1))
+            grown[:k, :k] = chol
+            grown[k, :k] = l_vec
+            grown[k, k] = np.sqrt(d)
+            chol = grown
+            keep.append(j)
     est = np.full(p, np.nan)
     se = np.full(p, np.nan)
     if keep:
-        a = xtx[np.ix_(keep, keep)]
-        inv = np.linalg.inv(a)
+        inv_l = np.linalg.inv(chol)
+        inv = inv_l.T @ inv_l
         b = inv @ xty[keep]
         rss = float(max(yty - b @ xty[keep], 0.0))
         rank = len(keep)
@@ -52,7 +67,7 @@ def solve_normal_equations(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int,
         est[keep] = b
         se[keep] = np.sqrt(np.maximum(np.diag(inv) * sigma2, 0.0))
     else:
-        rss, rank = float(yty), 0
+        rss = float(yty)
     return LinearFit(terms, est, se, n, len(keep), rss)
 
 

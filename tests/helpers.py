@@ -6,6 +6,15 @@ import math
 from collections import Counter
 
 
+def _round(v, digits):
+    """Round to ``digits`` decimals, and to 10 significant digits for large magnitudes."""
+    if v == 0:
+        return 0.0
+    if abs(v) >= 1e3:
+        return float(f"{v:.10g}")
+    return round(v, digits) + 0.0
+
+
 def _norm(v, digits=6):
     if v is None:
         return None
@@ -14,9 +23,9 @@ def _norm(v, digits=6):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return _round(v, digits)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits) + 0.0
+        return _round(float(v), digits)
     if isinstance(v, int):
         return float(v) if abs(v) < 2 ** 53 else v
     if isinstance(v, dict):
