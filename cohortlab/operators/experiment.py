@@ -164,6 +164,39 @@ def cohort_without_orders(users: DataFrame, facts: DataFrame) -> DataFrame:
     return lonely.select("group_name", "user_id", *[v.alias(k) for k, v in filler.items()])
 
 
+ORDER_LEVEL_COLUMNS = [
+    "group_name", "user_id", "order_id", "is_respond", "is_match", "total_amt_yuan", "order_gmv_yuan",
+    "cancel_ab_cnt", "respond_ab_cnt", "is_tips_order", "cancel_type", "order_status", "dt", "is_final_order",
+    "order_display_id", "order_uuid", "cancel_duration",
+]
+
+
+def order_level_cohort(users: DataFrame, orders: DataFrame, spec: ExperimentSpec,
+                       with_orderless_users: bool = True) -> DataFrame:
+    """The cohort's order-level columns at (arm, order) grain, without the detail and bid joins.
+
+    Detail records and bids only repeat an order's row, so every report that first reduces
+    the cohort to distinct order-level rows gets the same rows from users joined to orders
+    alone. Orders are unique per snapshot day and users are distinct per arm, so the join
+    is already one row per (arm, order) and needs no de-duplication. With
+    ``with_orderless_users`` each (arm, user) without an order adds one row of NULLs.
+    """
+    o = snapshot_orders(orders, spec).select(
+        "user_id", "order_id", "is_respond", "is_match",
+        (F.col("total_amt") / 100.0).alias("total_amt_yuan"),
+        (F.col("order_gmv") / 100.0).alias("order_gmv_yuan"),
+        "cancel_ab_cnt", "respond_ab_cnt", "is_tips_order", "cancel_type", "order_status",
+        F.to_date("create_time").alias("dt"), "is_final_order", "order_display_id", "order_uuid",
+        "cancel_duration")
+    rows = users.join(o, "user_id", "inner").select(*ORDER_LEVEL_COLUMNS)
+    if not with_orderless_users:
+        return rows
+    lonely = users.join(o.select("user_id").distinct(), "user_id", "left_anti")
+    schema = {f.name: f.dataType for f in o.schema.fields}
+    return rows.unionByName(lonely.select(
+        "group_name", "user_id", *[F.lit(None).cast(schema[c]).alias(c) for c in ORDER_LEVEL_COLUMNS[2:]]))
+
+
 def build_cohort(assignments: DataFrame, orders: DataFrame, details: DataFrame, bids: DataFrame,
                  spec: ExperimentSpec) -> DataFrame:
     """The experiment cohort: assigned users left-joined to their orders, details and bids, distinct rows."""
@@ -212,15 +245,18 @@ def _user_totals(orders: DataFrame, spec: ExperimentSpec, by: list[str]) -> Data
     )
 
 
-def scorecard(cohort: DataFrame, spec: ExperimentSpec, by: tuple[str, ...] = ("group_name",)) -> DataFrame:
+def scorecard(cohort: DataFrame, spec: ExperimentSpec, by: tuple[str, ...] = ("group_name",),
+              at_order_grain: bool = False) -> DataFrame:
     """Headline metrics per arm (or per arm and another key such as the order day).
 
     Orders and users are distinct counts. Two aggregation levels, (arm, user) then arm,
     replace the several distinct aggregates of a direct formulation, which Spark would
-    otherwise evaluate by expanding every row once per distinct expression.
+    otherwise evaluate by expanding every row once per distinct expression. Pass
+    ``at_order_grain`` when the input already has one row per (arm, order).
     """
     by = list(by)
-    per_user = _user_totals(order_grain(cohort), spec, by)
+    orders = cohort.select(*ORDER_GRAIN) if at_order_grain else order_grain(cohort)
+    per_user = _user_totals(orders, spec, by)
     agg = per_user.groupBy(*by).agg(
         F.sum(_flag(F.col("orders") > 0)).cast("bigint").alias("order_user_num"),
         F.sum("orders").cast("bigint").alias("order_num"),
@@ -245,9 +281,79 @@ def scorecard(cohort: DataFrame, spec: ExperimentSpec, by: tuple[str, ...] = ("g
     )
 
 
-def daily_scorecard(cohort: DataFrame, spec: ExperimentSpec) -> DataFrame:
+def order_totals(orders: DataFrame, spec: ExperimentSpec, by: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Totals of qualifying snapshot orders per ``by`` key (the user, or the user and order day).
+
+    Orders are unique per snapshot day, so counting rows counts orders. Partial aggregation
+    combines each user's orders before the shuffle, however many orders one user has.
+    """
+    o = snapshot_orders(orders, spec).withColumns({
+        "order_gmv_yuan": F.col("order_gmv") / 100.0, "dt": F.to_date("create_time")})
+    return _user_totals(o, spec, [c for c in by if c != "user_id"])
+
+
+def _arm_rates(agg: DataFrame, by: list[str]) -> DataFrame:
+    return agg.select(
+        *by, "order_user_num", "order_num", "respond_order_num", "match_order_num",
+        ratio("respond_order_num", "order_num").alias("respond_rate"),
+        ratio("match_order_num", "order_num").alias("match_rate"),
+        ratio("early_cancel_num", "order_num").alias("cancelled_rate"),
+        "tips_user_num", "tips_order_num",
+        ratio("tips_order_num", "order_num").alias("tips_rate"),
+        F.coalesce(F.col("match_gtv"), F.lit(0.0)).alias("match_gtv"),
+        ratio("cancel_cnt", "respond_cnt").alias("cancel_rate"),
+    )
+
+
+def _sum_users(per_user: DataFrame, by: list[str]) -> DataFrame:
+    return per_user.groupBy(*by).agg(
+        F.coalesce(F.sum(_flag(F.col("orders") > 0)), F.lit(0)).cast("bigint").alias("order_user_num"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("order_num"),
+        F.coalesce(F.sum("respond_orders"), F.lit(0)).cast("bigint").alias("respond_order_num"),
+        F.coalesce(F.sum("match_orders"), F.lit(0)).cast("bigint").alias("match_order_num"),
+        F.coalesce(F.sum("early_cancel_orders"), F.lit(0)).cast("bigint").alias("early_cancel_num"),
+        F.coalesce(F.sum(_flag(F.col("tips_orders") > 0)), F.lit(0)).cast("bigint").alias("tips_user_num"),
+        F.coalesce(F.sum("tips_orders"), F.lit(0)).cast("bigint").alias("tips_order_num"),
+        F.sum("match_gtv").alias("match_gtv"),
+        F.sum("cancel_cnt").alias("cancel_cnt"),
+        F.sum("respond_cnt").alias("respond_cnt"),
+    )
+
+
+def scorecard_from_users(users: DataFrame, orders: DataFrame, spec: ExperimentSpec) -> DataFrame:
+    """The scorecard as (arm, user) pairs left-joined to per-user order totals.
+
+    Both join sides hold at most one row per user and arm, so the join neither multiplies
+    rows nor concentrates a heavy user in one task; users without orders add zeros.
+    """
+    per_user = users.join(order_totals(orders, spec), "user_id", "left")
+    return _arm_rates(_sum_users(per_user, ["group_name"]), ["group_name"])
+
+
+def daily_scorecard_from_users(users: DataFrame, orders: DataFrame, spec: ExperimentSpec) -> DataFrame:
+    per_day = users.join(order_totals(orders, spec, ("user_id", "dt")), "user_id", "inner")
+    out = _arm_rates(_sum_users(per_day, ["group_name", "dt"]), ["group_name", "dt"])
+    return out.select("group_name", "dt", "order_user_num", "order_num", "respond_order_num",
+                      "match_order_num", "respond_rate", "match_rate", "cancelled_rate", "match_gtv")
+
+
+def unit_metrics_from_users(users: DataFrame, orders: DataFrame, spec: ExperimentSpec) -> DataFrame:
+    """Per (arm, user) totals for significance tests; users without orders get zeros."""
+    per_user = users.join(order_totals(orders, spec), "user_id", "left")
+    zero = {"match_orders": 0, "match_gtv": 0.0, "respond_orders": 0, "early_cancel_orders": 0, "cancel_cnt": 0}
+    filled = per_user.fillna(zero)
+    return filled.select(
+        "group_name", "user_id",
+        F.col("match_orders").cast("bigint").alias("match_order"), F.col("match_gtv").cast("double"),
+        F.col("respond_orders").cast("bigint").alias("respond_order"),
+        F.col("early_cancel_orders").cast("bigint").alias("cancelled_order"),
+        F.col("cancel_cnt").cast("bigint").alias("cancel_order"))
+
+
+def daily_scorecard(cohort: DataFrame, spec: ExperimentSpec, at_order_grain: bool = False) -> DataFrame:
     """Scorecard per arm and order creation day."""
-    full = scorecard(cohort.where(F.col("order_id").isNotNull()), spec, by=("group_name", "dt"))
+    full = scorecard(cohort.where(F.col("order_id").isNotNull()), spec, by=("group_name", "dt"),
+                     at_order_grain=at_order_grain)
     return full.select("group_name", "dt", "order_user_num", "order_num", "respond_order_num",
                        "match_order_num", "respond_rate", "match_rate", "cancelled_rate", "match_gtv")
 

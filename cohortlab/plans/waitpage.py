@@ -41,11 +41,18 @@ def cohort(spark: SparkSession, data_dir: str, spec: ex.ExperimentSpec = WAITPAG
 
 
 def _orders_cohort(spark: SparkSession, data_dir: str, spec: ex.ExperimentSpec) -> DataFrame:
-    """Cohort rows that carry an order; enough for every report that counts orders."""
+    """Cohort rows that carry an order, with detail and bid columns; for the bidding reports."""
     a, o, d, b = _tables(spark, data_dir, "assignments", "order_snapshot", "order_detail", "driver_bids")
     return ex.cohort_with_orders(ex.arm_users(a, spec), ex.order_facts(o, d, b, spec))
 
 
+def order_cohort(spark: SparkSession, data_dir: str, spec: ex.ExperimentSpec = WAITPAGE_TEST,
+                 with_orderless_users: bool = True) -> DataFrame:
+    """Order-level cohort rows at (arm, order) grain; equal to the distinct order columns of the cohort."""
+    a, o = _tables(spark, data_dir, "assignments", "order_snapshot")
+    return ex.order_level_cohort(ex.arm_users(a, spec), o, spec, with_orderless_users)
+
+
 # ---------------------------------------------------------------- inputs and staging
 
 def eligible_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +97,14 @@ def stage_driver_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arm_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline metrics per arm: users, orders, response, match, early-cancel and tip rates, revenue."""
-    return ex.scorecard(cohort(spark, data_dir), WAITPAGE_TEST)
+    a, o = _tables(spark, data_dir, "assignments", "order_snapshot")
+    return ex.scorecard_from_users(ex.arm_users(a, WAITPAGE_TEST), o, WAITPAGE_TEST)
 
 
 def daily_arm_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard per arm and order creation day."""
-    return ex.daily_scorecard(_orders_cohort(spark, data_dir, WAITPAGE_TEST), WAITPAGE_TEST)
+    a, o = _tables(spark, data_dir, "assignments", "order_snapshot")
+    return ex.daily_scorecard_from_users(ex.arm_users(a, WAITPAGE_TEST), o, WAITPAGE_TEST)
 
 
 def bid_eligible_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +129,7 @@ def cancel_wait_from_triples(triples: DataFrame, exact: bool) -> DataFrame:
 
 
 def _cancel_wait(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
-    triples = ex.early_cancel_waits(_orders_cohort(spark, data_dir, WAITPAGE_TEST), WAITPAGE_TEST)
+    triples = ex.early_cancel_waits(order_cohort(spark, data_dir, with_orderless_users=False), WAITPAGE_TEST)
     return cancel_wait_from_triples(triples, exact)
 
 
@@ -136,12 +145,13 @@ def cancel_wait_report_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_metrics_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arm and assigned user: matched orders and revenue, responded orders, cancellations."""
-    return ex.unit_metrics(cohort(spark, data_dir), WAITPAGE_TEST, "user_id")
+    a, o = _tables(spark, data_dir, "assignments", "order_snapshot")
+    return ex.unit_metrics_from_users(ex.arm_users(a, WAITPAGE_TEST), o, WAITPAGE_TEST)
 
 
 def unit_metrics_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same totals per arm and order; users without orders give one NULL-order row per arm."""
-    return ex.unit_metrics(cohort(spark, data_dir), WAITPAGE_TEST, "order_id")
+    return ex.unit_metrics(order_cohort(spark, data_dir), WAITPAGE_TEST, "order_id")
 
 
 # ---------------------------------------------------------------- funnels
@@ -175,7 +185,7 @@ def funnels_over(c: DataFrame, user_events: DataFrame | None, driver_events: Dat
 def funnel_long(spark: SparkSession, data_dir: str, user_funnels=USER_FUNNELS,
                 driver_funnels=DRIVER_FUNNELS, spec: ex.ExperimentSpec = WAITPAGE_TEST) -> DataFrame:
     """Funnel long table straight from the raw tables of ``data_dir``."""
-    c = _orders_cohort(spark, data_dir, spec)
+    c = order_cohort(spark, data_dir, spec, with_orderless_users=False)
     ue = staged_user_events(spark, data_dir, spec) if user_funnels else None
     de = staged_driver_events(spark, data_dir, spec) if driver_funnels else None
     return funnels_over(c, ue, de, user_funnels, driver_funnels)

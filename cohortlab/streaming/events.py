@@ -109,7 +109,7 @@ def streaming_funnel_counts(spark: SparkSession, data_dir: str, trigger_once: bo
     """Funnel step counts of all arms, kept up to date while event files arrive."""
     spec = WAITPAGE_TEST
     out = output_path(spark, JOB, data_dir, "funnel_step_counts")
-    cohort = waitpage._orders_cohort(spark, data_dir, spec)
+    cohort = waitpage.order_cohort(spark, data_dir, spec, with_orderless_users=False)
     user_keys = overwrite_table(waitpage._cohort_order_keys(cohort, "order_uuid"), out + "/cohort_user_keys")
     driver_keys = overwrite_table(waitpage._cohort_order_keys(cohort, "order_display_id"),
                                   out + "/cohort_driver_keys")
@@ -137,7 +137,7 @@ def hourly_arm_event_counts_stream(spark: SparkSession, data_dir: str, trigger_o
     """Per arm, hour and funnel event: events and distinct orders, updated as files arrive."""
     spec = WAITPAGE_TEST
     out = output_path(spark, JOB, data_dir, "hourly_arm_event_counts")
-    cohort = waitpage._orders_cohort(spark, data_dir, spec)
+    cohort = waitpage.order_cohort(spark, data_dir, spec, with_orderless_users=False)
     pairs = overwrite_table(cohort.where(F.col("order_uuid").isNotNull())
                             .select("group_name", "order_uuid").distinct(), out + "/cohort_pairs")
     events = _staging_filter(file_stream(spark, data_dir, "user_events"), spec.user_events, spec)
