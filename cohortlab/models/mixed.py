@@ -126,46 +126,3 @@ def nelder_mead(f, x0, step: float = 0.5, iters: int = 2000, tol: float = 1e-12)
                 vals = [vals[0]] + [f(p) for p in pts[1:]]
     order = np.argsort(vals)
     return pts[order[0]], vals[order[0]], False
-
-
-def reml_nested(cell_n: np.ndarray, cell_s: np.ndarray, cell_block: np.ndarray, zz: np.ndarray,
-                n: int) -> MixedFit:
-    """Random intercepts for blocks and for cells within blocks.
-
-    ``cell_s`` holds each cell's column sums of ``Z = [X, y]``; ``cell_block`` the block index
-    of each cell. The driver works on one row per cell.
-    """
-    p = zz.shape[0] - 1
-    nb = int(cell_block.max()) + 1
-    outer_c = np.einsum("ci,cj->cij", cell_s, cell_s)
-
-    def parts(g1: float, g2: float):
-        d = 1.0 + cell_n * g2
-        m = zz - np.tensordot(g2 / d, outer_c, axes=1)
-        mb = np.bincount(cell_block, weights=cell_n / d, minlength=nb)
-        ub = np.zeros((nb, p + 1))
-        np.add.at(ub, cell_block, cell_s / d[:, None])
-        wb = g1 / (1.0 + g1 * mb)
-        m = m - np.einsum("b,bi,bj->ij", wb, ub, ub)
-        solved = _solve(m, p)
-        if solved is None or solved[2] <= 0:
-            return None
-        beta, inv, r2, logdet = solved
-        sigma2 = r2 / (n - p)
-        crit = float(np.sum(np.log(d)) + np.sum(np.log1p(g1 * mb)) + logdet
-                     + (n - p) * (1 + math.log(2 * math.pi * sigma2)))
-        return crit, beta, inv, sigma2
-
-    def f(theta):
-        r = parts(theta[0] ** 2, theta[1] ** 2)
-        return r[0] if r else math.inf
-
-    best = None
-    for start in ([1.0, 1.0], [0.3, 0.3], [3.0, 0.1], [0.1, 3.0]):
-        x, val, ok = nelder_mead(f, start)
-        if best is None or val < best[1]:
-            best = (x, val, ok)
-    theta, _, converged = best
-    g1, g2 = float(theta[0] ** 2), float(theta[1] ** 2)
-    crit_val, beta, inv, sigma2 = parts(g1, g2)
-    return MixedFit(beta, np.sqrt(np.diag(inv) * sigma2), sigma2, (g1, g2), crit_val, converged)

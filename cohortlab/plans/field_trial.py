@@ -1,14 +1,14 @@
 """Block-design field trial (``plots``: patch, treatment, yield): least squares, variance analysis, REML.
 
-Spark reduces the plots to one row per (patch, treatment) cell: count, mean and the sum of
-squared deviations. Every fit below is exact from those cell statistics, so the driver sees
-one row per cell, never a plot.
+Spark reduces the plots to one profile row per patch (plot count, mean and squared deviations
+per treatment). Every fit is exact from sums over those profiles, so the driver holds sums over
+patches and one row per pattern of cell sizes, never a row per patch or per plot; the per-patch
+coefficients stay a DataFrame.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -16,83 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from cohortlab.functions.distributions import chi2_upper
-from cohortlab.models.linear import LinearFit, solve_normal_equations
-from cohortlab.models.mixed import reml_nested
-from cohortlab.plans.customers import coefficient_table
+from cohortlab.models.blocks import (additive_coefficients, block_profiles, cell_patterns, one_way_rss,
+                                     reml_nested_patterns, solve_additive, treatment_levels, valid_plots,
+                                     within_block_sums)
 from cohortlab.sources.tables import read_table
 
-
-@dataclass
-class Cells:
-    patches: list
-    treatments: list
-    patch_idx: np.ndarray
-    treat_idx: np.ndarray
-    n: np.ndarray
-    mean: np.ndarray
-    ss: np.ndarray          # sum of squared deviations from the cell mean
-
-    @property
-    def n_used(self) -> int:
-        return int(self.n.sum())
-
-    @property
-    def grand_mean(self) -> float:
-        return float((self.n * self.mean).sum() / self.n.sum())
-
-
-def cell_table(plots: DataFrame) -> DataFrame:
-    rows = plots.where(F.col("yield").isNotNull())
-    return rows.groupBy("patch", "treatment").agg(
-        F.count("yield").alias("n"), F.avg("yield").alias("mean"),
-        (F.coalesce(F.var_pop("yield"), F.lit(0.0)) * F.count("yield")).alias("ss"))
-
-
-def collect_cells(plots: DataFrame) -> Cells:
-    rows = cell_table(plots).collect()
-    patches = sorted({r.patch for r in rows})
-    treatments = sorted({r.treatment for r in rows})
-    pi = {p: i for i, p in enumerate(patches)}
-    ti = {t: i for i, t in enumerate(treatments)}
-    return Cells(patches, treatments,
-                 np.array([pi[r.patch] for r in rows]), np.array([ti[r.treatment] for r in rows]),
-                 np.array([r.n for r in rows], float), np.array([r.mean for r in rows], float),
-                 np.array([r.ss for r in rows], float))
-
-
-def _design(cells: Cells, model: str) -> tuple[np.ndarray, list[str]]:
-    """Treatment-coded design row of every cell; levels sort as text and the first is the baseline."""
-    k = len(cells.n)
-    cols, names = [np.ones(k)], ["(Intercept)"]
-    if model in ("additive", "interaction"):
-        for j, p in enumerate(cells.patches[1:], start=1):
-            cols.append((cells.patch_idx == j).astype(float))
-            names.append(f"patch{p}")
-    for j, t in enumerate(cells.treatments[1:], start=1):
-        cols.append((cells.treat_idx == j).astype(float))
-        names.append(f"treatment{t}")
-    if model == "interaction":
-        for a, p in enumerate(cells.patches[1:], start=1):
-            for b, t in enumerate(cells.treatments[1:], start=1):
-                cols.append(((cells.patch_idx == a) & (cells.treat_idx == b)).astype(float))
-                names.append(f"patch{p}:treatment{t}")
-    return np.column_stack(cols), names
-
-
-def fit_cells(cells: Cells, model: str) -> LinearFit:
-    """Least squares of yield on the model's terms, from cell counts, means and squared deviations."""
-    x, names = _design(cells, model)
-    gm = cells.grand_mean
-    yc = cells.mean - gm
-    xtx = (x * cells.n[:, None]).T @ x
-    xty = x.T @ (cells.n * yc)
-    yty = float(cells.ss.sum() + (cells.n * yc * yc).sum())
-    fit = solve_normal_equations(xtx, xty, yty, cells.n_used, names)
-    if not math.isnan(fit.estimate[0]):
-        fit.estimate[0] += gm
-    return fit
-
-
 MODELS = ("treatment", "additive", "interaction")
 
 FIT_SCHEMA = StructType([
@@ -102,60 +30,76 @@ FIT_SCHEMA = StructType([
 ])
 
 
-def _plots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "plots")
+class Trial:
+    """The valid plots of a trial, its treatment levels and its per-patch profiles."""
+
+    def __init__(self, plots: DataFrame):
+        self.rows = valid_plots(plots, "patch", "treatment", "yield")
+        self.levels = treatment_levels(self.rows, "treatment")
+        self.profiles = block_profiles(self.rows, "patch", "treatment", "yield", self.levels)
+
+    @property
+    def k(self) -> int:
+        return len(self.levels)
+
+
+def _trial(spark: SparkSession, data_dir: str) -> Trial:
+    return Trial(read_table(spark, data_dir, "plots"))
+
+
+def model_fits(trial: Trial) -> dict:
+    """(n_used, rank, rss) of the treatment-only, additive and interaction fits."""
+    n1, k1, rss1 = one_way_rss(trial.rows, "treatment", "yield")
+    sums = within_block_sums(trial.profiles, trial.k)
+    add = solve_additive(sums, trial.levels)
+    return {"treatment": (n1, k1, rss1), "additive": (add.n_used, add.rank, add.rss),
+            "interaction": (add.n_used, int(sums["cells"] or 0), float(sums["ss"] or 0.0))}
 
 
 def block_model_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual sums and variances of the treatment-only, additive and interaction least-squares fits."""
-    cells = collect_cells(_plots(spark, data_dir))
-    rows = []
-    for m in MODELS:
-        fit = fit_cells(cells, m)
-        rows.append((m, fit.n_used, fit.rank, fit.rss, fit.residual_variance))
+    fits = model_fits(_trial(spark, data_dir))
+    rows = [(m, n, r, rss, rss / (n - r) if n > r else None) for m, (n, r, rss) in fits.items()]
     return spark.createDataFrame(rows, FIT_SCHEMA)
 
 
 def block_ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficient table of yield ~ patch + treatment."""
-    fit = fit_cells(collect_cells(_plots(spark, data_dir)), "additive")
-    return coefficient_table(spark, fit).select("term", "estimate", "std_error", "t_value", "p_value")
+    """Coefficient table of yield ~ patch + treatment, one row per patch beyond the first."""
+    trial = _trial(spark, data_dir)
+    fit = solve_additive(within_block_sums(trial.profiles, trial.k), trial.levels)
+    return additive_coefficients(trial.profiles, fit)
 
 
 def block_likelihood_ratio_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likelihood-ratio tests between the three nested fits, ``n ln(rss_small / rss_large)`` on the rank gap."""
-    cells = collect_cells(_plots(spark, data_dir))
-    fits = {m: fit_cells(cells, m) for m in MODELS}
+    fits = model_fits(_trial(spark, data_dir))
     rows = []
     for small, large in (("treatment", "additive"), ("treatment", "interaction"), ("additive", "interaction")):
-        a, b = fits[small], fits[large]
-        stat = a.n_used * math.log(a.rss / b.rss) if a.rss > 0 and b.rss > 0 else None
-        rows.append((small, large, stat, b.rank - a.rank))
+        (n, ra, a), (_, rb, b) = fits[small], fits[large]
+        stat = n * math.log(a / b) if a > 0 and b > 0 else None
+        rows.append((small, large, stat, rb - ra))
     schema = StructType([StructField("smaller", StringType(), False), StructField("larger", StringType(), False),
                          StructField("statistic", DoubleType(), True), StructField("df", LongType(), False)])
     tbl = spark.createDataFrame(rows, schema)
     return tbl.withColumn("p_value", chi2_upper(F.col("statistic"), F.col("df")))
 
 
-def variance_components(cells: Cells) -> list[tuple]:
+def variance_components(trial: Trial) -> list[tuple]:
     """Raw residual variances (patch means, additive fit to cell means, within cells) and components."""
-    patch_n = np.bincount(cells.patch_idx, weights=cells.n)
-    patch_mean = np.bincount(cells.patch_idx, weights=cells.n * cells.mean) / patch_n
-    raw_block = float(np.var(patch_mean, ddof=1)) if len(patch_mean) > 1 else None
-    x, names = _design(cells, "additive")
-    xtx, xty = x.T @ x, x.T @ (cells.mean - cells.mean.mean())
-    yty = float(((cells.mean - cells.mean.mean()) ** 2).sum())
-    fit = solve_normal_equations(xtx, xty, yty, len(cells.mean), names)
-    raw_int = fit.residual_variance
-    dfw = cells.n_used - len(cells.n)
-    raw_res = float(cells.ss.sum() / dfw) if dfw > 0 else None
-    a = len(cells.treatments)
-    complete = len(cells.n) == len(cells.patches) * a
-    balanced = complete and len(set(cells.n.tolist())) == 1 and None not in (raw_block, raw_int, raw_res)
+    sums = within_block_sums(trial.profiles, trial.k)
+    raw_block = sums["block_mean_var"]
+    raw_int = solve_additive(within_block_sums(trial.profiles, trial.k, unit=True), trial.levels).sigma2
+    raw_int = None if math.isnan(raw_int) else raw_int
+    plots, cells = int(round(sums["N"] or 0)), int(sums["cells"] or 0)
+    raw_res = float(sums["ss"]) / (plots - cells) if plots > cells else None
+    complete = cells == int(sums["B"]) * trial.k
+    balanced = (complete and sums["min_n"] == sums["max_n"]
+                and None not in (raw_block, raw_int, raw_res))
     out = []
     if balanced:
-        n = float(cells.n[0])
-        comps = {"residual": raw_res, "interaction": raw_int - raw_res / n, "block": raw_block - raw_int / a}
+        n = float(sums["min_n"])
+        comps = {"residual": raw_res, "interaction": raw_int - raw_res / n,
+                 "block": raw_block - raw_int / trial.k}
         clamped = {k: v < 0 for k, v in comps.items()}
         comps = {k: max(v, 0.0) for k, v in comps.items()}
         total = sum(comps.values())
@@ -173,20 +117,19 @@ def block_variance_components(spark: SparkSession, data_dir: str) -> DataFrame:
         StructField("source", StringType(), False), StructField("raw_variance", DoubleType(), True),
         StructField("component", DoubleType(), True), StructField("share", DoubleType(), True),
         StructField("clamped", BooleanType(), True)])
-    return spark.createDataFrame(variance_components(collect_cells(_plots(spark, data_dir))), schema)
+    return spark.createDataFrame(variance_components(_trial(spark, data_dir)), schema)
 
 
 def nested_block_lmm(spark: SparkSession, data_dir: str) -> DataFrame:
     """REML fit of yield on treatment with random intercepts for patch and for treatment within patch."""
-    cells = collect_cells(_plots(spark, data_dir))
-    x, names = _design(cells, "treatment")
-    gm = cells.grand_mean
-    yc = cells.mean - gm
-    s = np.column_stack([x * cells.n[:, None], cells.n * yc])
-    z_cells = np.column_stack([x, yc])
-    zz = (z_cells * cells.n[:, None]).T @ z_cells
-    zz[-1, -1] += cells.ss.sum()
-    fit = reml_nested(cells.n, s, cells.patch_idx, zz, cells.n_used)
+    trial = _trial(spark, data_dir)
+    sums = within_block_sums(trial.profiles, trial.k)
+    gm = float(sums["grand_mean"])
+    patterns = cell_patterns(trial.rows, "patch", "treatment", "yield", trial.levels, gm)
+    x_levels = np.eye(trial.k)
+    x_levels[:, 0] = 1.0
+    names = ["(Intercept)"] + [f"treatment{lv}" for lv in trial.levels[1:]]
+    fit = reml_nested_patterns(patterns, x_levels, float(sums["ss"]), int(round(sums["N"])))
     beta = fit.beta.copy()
     beta[0] += gm
     rows = [(nm, float(b), float(se), float(b / se) if se > 0 else None)
@@ -199,4 +142,3 @@ def nested_block_lmm(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = StructType([StructField("term", StringType(), False), StructField("estimate", DoubleType(), True),
                          StructField("std_error", DoubleType(), True), StructField("t_value", DoubleType(), True)])
     return spark.createDataFrame(rows, schema)
-

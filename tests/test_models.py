@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from cohortlab.models.mixed import reml_by_group_size
-from cohortlab.plans.field_trial import collect_cells, fit_cells, variance_components
+from cohortlab.models.blocks import (additive_coefficients, cell_patterns, reml_nested_patterns, solve_additive,
+                                     within_block_sums)
+from cohortlab.plans.field_trial import Trial, model_fits, variance_components
 
 # A balanced 4 x 3 x 2 block design: yields of two plots per patch and treatment.
 DESIGN = {
@@ -17,28 +19,37 @@ DESIGN = {
 }
 
 
+SCHEMA = "patch string, treatment string, yield double"
+
+
+def _frame(spark, design):
+    rows = [(b, t, float(v)) for b, ts in design.items() for t, vs in ts.items() for v in vs]
+    return spark.createDataFrame(rows, SCHEMA)
+
+
 @pytest.fixture(scope="module")
-def cells(spark):
-    rows = [(b, t, float(v)) for b, ts in DESIGN.items() for t, vs in ts.items() for v in vs]
-    return collect_cells(spark.createDataFrame(rows, "patch string, treatment string, yield double"))
+def trial(spark):
+    return Trial(_frame(spark, DESIGN))
 
 
-def test_residual_sums(cells):
-    assert fit_cells(cells, "treatment").rss == pytest.approx(650.25)
-    assert fit_cells(cells, "additive").rss == pytest.approx(63.25)
-    assert fit_cells(cells, "interaction").rss == pytest.approx(32.0)
-    assert fit_cells(cells, "interaction").rank == 12
+def test_residual_sums(trial):
+    fits = model_fits(trial)
+    assert fits["treatment"][2] == pytest.approx(650.25)
+    assert fits["additive"][2] == pytest.approx(63.25)
+    assert fits["interaction"][2] == pytest.approx(32.0)
+    assert fits["interaction"][1] == 12
+    assert fits["additive"][1] == 6
 
 
-def test_likelihood_ratios(cells):
-    rss = {m: fit_cells(cells, m).rss for m in ("treatment", "additive", "interaction")}
+def test_likelihood_ratios(trial):
+    rss = {m: v[2] for m, v in model_fits(trial).items()}
     assert 24 * math.log(rss["treatment"] / rss["additive"]) == pytest.approx(55.926283, abs=1e-6)
     assert 24 * math.log(rss["treatment"] / rss["interaction"]) == pytest.approx(72.278904, abs=1e-6)
     assert 24 * math.log(rss["additive"] / rss["interaction"]) == pytest.approx(16.352621, abs=1e-6)
 
 
-def test_variance_components(cells):
-    out = {r[0]: r for r in variance_components(cells)}
+def test_variance_components(trial):
+    out = {r[0]: r for r in variance_components(trial)}
     assert out["block"][1] == pytest.approx(32.611111, abs=1e-6)
     assert out["interaction"][1] == pytest.approx(2.604167, abs=1e-6)
     assert out["residual"][1] == pytest.approx(2.666667, abs=1e-6)
@@ -47,13 +58,93 @@ def test_variance_components(cells):
     assert sum(r[3] for r in out.values()) == pytest.approx(1.0)
 
 
+def _unbalanced(seed=3):
+    """Random yields with unequal cells, one empty cell and a patch with a single plot."""
+    rng = np.random.default_rng(seed)
+    design = {}
+    for b in range(9):
+        design[f"p{b}"] = {t: tuple(float(v) for v in rng.normal(10 + b + 2 * i, 1.5, int(rng.integers(1, 5))))
+                           for i, t in enumerate(["bare", "film", "straw"])}
+    del design["p3"]["film"]
+    design["p8"] = {"straw": (12.5,)}
+    return design
+
+
+def _dense_additive(design):
+    patches = sorted(design)
+    levels = sorted({t for ts in design.values() for t in ts})
+    rows, y = [], []
+    for b, ts in design.items():
+        for t, vs in ts.items():
+            for v in vs:
+                rows.append([1.0] + [float(b == p) for p in patches[1:]] + [float(t == lv) for lv in levels[1:]])
+                y.append(v)
+    x, y = np.array(rows), np.array(y)
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    r = y - x @ beta
+    s2 = r @ r / (len(y) - x.shape[1])
+    se = np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * s2)
+    names = ["(Intercept)"] + [f"patch{p}" for p in patches[1:]] + [f"treatment{lv}" for lv in levels[1:]]
+    return dict(zip(names, zip(beta, se))), float(r @ r)
+
+
+def test_additive_fit_matches_dense_least_squares(spark):
+    design = _unbalanced()
+    trial = Trial(_frame(spark, design))
+    want, rss = _dense_additive(design)
+    assert model_fits(trial)["additive"][2] == pytest.approx(rss, rel=1e-9)
+    fit = solve_additive(within_block_sums(trial.profiles, trial.k), trial.levels)
+    got = {r.term: r for r in additive_coefficients(trial.profiles, fit).collect()}
+    assert set(got) == set(want)
+    for term, (est, se) in want.items():
+        assert got[term].estimate == pytest.approx(est, abs=1e-8), term
+        assert got[term].std_error == pytest.approx(se, abs=1e-8), term
+
+
+def _dense_nested_criterion(design, g1, g2):
+    levels = sorted({t for ts in design.values() for t in ts})
+    xs, y, blk, cell = [], [], [], []
+    for b, ts in design.items():
+        for t, vs in ts.items():
+            for v in vs:
+                xs.append([1.0] + [float(t == lv) for lv in levels[1:]])
+                y.append(v)
+                blk.append(b)
+                cell.append((b, t))
+    x, y = np.array(xs), np.array(y)
+    same_b = np.array([[a == c for c in blk] for a in blk], float)
+    same_c = np.array([[a == c for c in cell] for a in cell], float)
+    v = np.eye(len(y)) + g1 * same_b + g2 * same_c
+    vi = np.linalg.inv(v)
+    a = x.T @ vi @ x
+    beta = np.linalg.solve(a, x.T @ vi @ y)
+    r = y - x @ beta
+    p = x.shape[1]
+    s2 = r @ vi @ r / (len(y) - p)
+    return np.linalg.slogdet(v)[1] + np.linalg.slogdet(a)[1] + (len(y) - p) * (1 + np.log(2 * np.pi * s2)), beta
+
+
+def test_nested_reml_on_patterns_matches_dense_criterion(spark):
+    design = _unbalanced(11)
+    trial = Trial(_frame(spark, design))
+    sums = within_block_sums(trial.profiles, trial.k)
+    patterns = cell_patterns(trial.rows, "patch", "treatment", "yield", trial.levels, sums["grand_mean"])
+    x_levels = np.eye(trial.k)
+    x_levels[:, 0] = 1.0
+    fit = reml_nested_patterns(patterns, x_levels, sums["ss"], int(sums["N"]))
+    g1, g2 = fit.ratios
+    crit, beta = _dense_nested_criterion(design, g1, g2)
+    assert fit.criterion == pytest.approx(crit, abs=1e-7)
+    assert np.allclose(fit.beta + np.r_[sums["grand_mean"], 0.0, 0.0], beta, atol=1e-7)
+    for f1, f2 in ((0.9, 1.0), (1.1, 1.0), (1.0, 0.9), (1.0, 1.1)):
+        assert _dense_nested_criterion(design, max(g1, 1e-6) * f1, max(g2, 1e-6) * f2)[0] >= crit - 1e-7
+
+
 def test_nested_reml_matches_published_fit(spark, tmp_path):
     from cohortlab.plans import field_trial
-    rows = [(b, t, float(v)) for b, ts in DESIGN.items() for t, vs in ts.items() for v in vs]
     folder = tmp_path / "trial"
     folder.mkdir()
-    spark.createDataFrame(rows, "patch string, treatment string, yield double").write.parquet(
-        str(folder / "plots.parquet"))
+    _frame(spark, DESIGN).write.parquet(str(folder / "plots.parquet"))
     out = {r.term: r for r in field_trial.nested_block_lmm(spark, str(folder)).collect()}
     assert out["(Intercept)"].estimate == pytest.approx(13.875, abs=1e-6)
     assert out["treatmentB"].estimate == pytest.approx(6.5, abs=1e-6)
