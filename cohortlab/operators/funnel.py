@@ -139,3 +139,11 @@ def pivot_funnel(long: DataFrame, funnel: Funnel, count_suffix: str = "count",
         aggs.append(F.max(F.when(F.col("step") == s, F.col("event_count"))).alias(f"{s}_{count_suffix}"))
         aggs.append(F.max(F.when(F.col("step") == s, F.col("actors"))).alias(f"{s}_{actor_suffix}"))
     return rows.groupBy("group_name").agg(*aggs)
+
+
+def orders_reaching(matches: DataFrame, cohort_keys: DataFrame) -> DataFrame:
+    """Per (funnel, step, arm): distinct cohort orders with at least one matching event."""
+    arms = cohort_keys.select("group_name", "order_key").distinct()
+    keys = matches.select("funnel", "step", "order_key").distinct()
+    return (keys.join(arms, "order_key", "inner")
+            .groupBy("funnel", "step", "group_name").agg(F.count(F.lit(1)).alias("reached")))

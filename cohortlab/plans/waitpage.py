@@ -8,12 +8,14 @@ replacing the previous contents, and return the written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators import experiment as ex
-from cohortlab.operators.funnel import attribute_to_arms, match_steps, pivot_funnel
+from cohortlab.operators.funnel import attribute_to_arms, match_steps, orders_reaching, pivot_funnel
+from cohortlab.functions.distributions import normal_two_sided_p
 from cohortlab.operators.quantiles import approx_quantiles, exact_quantiles
+from cohortlab.operators.stats import two_proportion_z
 from cohortlab.plans.waitpage_spec import (
     BID_ACCEPTANCE,
     DRIVER_BID,
@@ -196,6 +198,56 @@ def funnel_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_long(spark, data_dir)
 
 
+def _reach_by_arm(c: DataFrame, events: DataFrame, funnels, order_key, actor: str, key: str) -> DataFrame:
+    """Every step of ``funnels`` for every arm: cohort orders keyed by ``key`` and those reaching the step."""
+    keys = _cohort_order_keys(c, key)
+    reached = orders_reaching(match_steps(events, funnels, order_key, actor), keys)
+    steps = F.array(*[F.struct(F.lit(f.name).alias("funnel"), F.lit(st).alias("step"))
+                      for f in funnels for st in f.step_names])
+    base = keys.groupBy("group_name").agg(F.count_distinct("order_key").alias("orders"))
+    grid = base.select("group_name", "orders", F.explode(steps).alias("_s")).select(
+        F.col("_s.funnel").alias("funnel"), F.col("_s.step").alias("step"), "group_name", "orders")
+    return (grid.join(reached, ["funnel", "step", "group_name"], "left")
+            .withColumn("reached", F.coalesce(F.col("reached"), F.lit(0)).cast("bigint")))
+
+
+def conversion_against_control(reach: DataFrame, control: str) -> DataFrame:
+    """Share of orders reaching each step per arm, with a pooled two-proportion z-test against control.
+
+    A window over (funnel, step) holds one row per arm; control's own rows carry NULL tests.
+    """
+    w = Window.partitionBy("funnel", "step")
+    is_ctl = F.col("group_name") == control
+    out = reach.select(
+        "funnel", "step", "group_name", F.col("orders").cast("bigint"), "reached",
+        F.max(F.when(is_ctl, F.col("orders"))).over(w).cast("bigint").alias("control_orders"),
+        F.max(F.when(is_ctl, F.col("reached"))).over(w).cast("bigint").alias("control_reached"))
+    share = F.col("reached") / F.col("orders")
+    ctl_share = F.col("control_reached") / F.col("control_orders")
+    z = F.when(~is_ctl, two_proportion_z(F.col("reached"), F.col("orders"),
+                                         F.col("control_reached"), F.col("control_orders")))
+    return out.select("funnel", "step", "group_name", "orders", "reached", share.alias("share"),
+                      "control_orders", "control_reached", ctl_share.alias("control_share"),
+                      F.when(~is_ctl, share - ctl_share).alias("diff"), z.alias("z"),
+                      normal_two_sided_p(z).alias("p_value"))
+
+
+def funnel_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per funnel step and arm, the share of cohort orders reaching the step, tested against control.
+
+    Customer funnels count orders by their order id and the driver funnel by the display id the
+    drivers see; every arm lists every step, with zero orders where none reached it.
+    """
+    c = order_cohort(spark, data_dir, WAITPAGE_TEST, with_orderless_users=False)
+    ue = staged_user_events(spark, data_dir, WAITPAGE_TEST)
+    de = staged_driver_events(spark, data_dir, WAITPAGE_TEST)
+    user = _reach_by_arm(c, ue, USER_FUNNELS, F.try_element_at("attribute", F.lit("order_uuid")),
+                         "user_id", "order_uuid")
+    driver = _reach_by_arm(c, de, DRIVER_FUNNELS, F.try_element_at("attribute", F.lit("order_display_id")),
+                           "driver_id", "order_display_id")
+    return conversion_against_control(user.unionByName(driver), WAITPAGE_TEST.control_arm)
+
+
 def user_raise_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_funnel(funnel_long(spark, data_dir, (USER_RAISE,), ()), USER_RAISE)
 
