@@ -5,7 +5,7 @@ checkpointed commit log makes each input file count exactly once across stops an
 Counts that need global de-duplication (distinct users or orders) use ``foreachBatch``: each
 micro-batch is reduced to pre-aggregated partial rows and written under its batch id, so a
 replayed batch overwrites its own folder instead of adding rows twice; the small result table
-is then rebuilt from all partials. No watermark is set, so no event is dropped for being late.
+is then rebuilt from the partials, compacted every few batches. No watermark is set, so no event is dropped for being late.
 """
 
 from __future__ import annotations
@@ -84,13 +84,48 @@ def driver_events_stream_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partial_batches(stream: DataFrame, out: str, partial: Callable[[DataFrame], DataFrame],
-                    finalize: Callable[[DataFrame], DataFrame], trigger_once: bool = True) -> None:
-    """Maintain ``out/result`` from per-batch partial aggregates kept in ``out/partials``."""
+                    finalize: Callable[[DataFrame], DataFrame], trigger_once: bool = True,
+                    merge: Callable[[DataFrame], DataFrame] | None = None, compact_every: int = 10) -> None:
+    """Maintain ``out/result`` from per-batch partial aggregates kept in ``out/partials``.
+
+    With ``merge`` (re-aggregating partial rows into the same shape), every ``compact_every``-th
+    batch also writes ``out/compact/upto=<batch>``: the merge of all partials so far, built from
+    the previous snapshot and the batches after it. Later rebuilds read the latest snapshot plus
+    the partial folders after it, which the partition filter on ``batch`` prunes, so a long
+    stream does not reread its whole history each batch. Snapshot points follow from the batch
+    id alone; a replayed batch rewrites the same folders, and a missing snapshot (say after
+    ``compact_every`` changed) falls back to reading every partial.
+    """
     spark = stream.sparkSession
 
+    def snapshot(batch_id: int) -> int:
+        """Latest compaction point at or before ``batch_id``, or -1."""
+        if merge is None or compact_every <= 0:
+            return -1
+        return (batch_id + 1) // compact_every * compact_every - 1
+
+    def exists(path: str) -> bool:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+    def rows_upto(batch_id: int, base: int) -> DataFrame:
+        """Partial rows of batches up to ``batch_id``, starting from snapshot ``base`` when it exists."""
+        parts = spark.read.parquet(f"{out}/partials")
+        if base >= 0 and exists(f"{out}/compact/upto={base}"):
+            tail = parts.where((F.col("batch") > base) & (F.col("batch") <= batch_id)).drop("batch")
+            return spark.read.parquet(f"{out}/compact/upto={base}").unionByName(tail)
+        return parts.where(F.col("batch") <= batch_id).drop("batch")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         partial(batch).write.mode("overwrite").parquet(f"{out}/partials/batch={batch_id}")
-        overwrite_table(finalize(spark.read.parquet(f"{out}/partials")), f"{out}/result")
+        point = snapshot(batch_id)
+        if point == batch_id:
+            merged = overwrite_table(merge(rows_upto(batch_id, point - compact_every)),
+                                     f"{out}/compact/upto={point}")
+            overwrite_table(finalize(merged), f"{out}/result")
+        else:
+            overwrite_table(finalize(rows_upto(batch_id, point)), f"{out}/result")
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", out + "/_checkpoint")
     _run_to_end(writer, trigger_once)
@@ -121,15 +156,18 @@ def streaming_funnel_counts(spark: SparkSession, data_dir: str, trigger_once: bo
                         F.try_element_at("attribute", F.lit("order_display_id")), "actor")
         return u.withColumn("source", F.lit("user")).unionByName(d.withColumn("source", F.lit("driver")))
 
-    def finalize(partials: DataFrame) -> DataFrame:
-        merged = partials.groupBy("source", "funnel", "step", "dedupe", "order_key", "actor").agg(
+    def merge(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("source", "funnel", "step", "dedupe", "order_key", "actor").agg(
             F.sum("events").alias("events"))
+
+    def finalize(partials: DataFrame) -> DataFrame:
+        merged = merge(partials)
         u = attribute_to_arms(merged.where(F.col("source") == "user").drop("source"), user_keys, USER_FUNNELS)
         d = attribute_to_arms(merged.where(F.col("source") == "driver").drop("source"), driver_keys,
                               DRIVER_FUNNELS)
         return u.unionByName(d)
 
-    partial_batches(_tagged_events(spark, data_dir, spec), out, partial, finalize, trigger_once)
+    partial_batches(_tagged_events(spark, data_dir, spec), out, partial, finalize, trigger_once, merge)
     return spark.read.parquet(out + "/result")
 
 
@@ -149,11 +187,14 @@ def hourly_arm_event_counts_stream(spark: SparkSession, data_dir: str, trigger_o
             F.count(F.lit(1)).alias("events"))
         return counted.join(pairs, "order_uuid", "inner")
 
+    def merge(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("hour", "event", "order_uuid", "group_name").agg(F.sum("events").alias("events"))
+
     def finalize(partials: DataFrame) -> DataFrame:
         return partials.groupBy("group_name", "hour", "event").agg(
             F.sum("events").cast("bigint").alias("events"), F.count_distinct("order_uuid").alias("orders"))
 
-    partial_batches(events, out, partial, finalize, trigger_once)
+    partial_batches(events, out, partial, finalize, trigger_once, merge)
     return spark.read.parquet(out + "/result")
 
 
