@@ -11,6 +11,7 @@ from cohortlab.plans.waitpage_spec import DRIVER_FUNNELS, USER_FUNNELS, WAITPAGE
 
 
 def test_orders_reaching_counts_distinct_cohort_orders(spark):
+    # made-up funnel matches and cohort orders for the test
     matches = spark.createDataFrame([
         ("f", "s1", "o1", 3), ("f", "s1", "o1", 1), ("f", "s1", "o2", 1), ("f", "s2", "o9", 1),
         ("f", "s2", "o3", 2)], "funnel string, step string, order_key string, events long")

@@ -13,6 +13,7 @@ D = datetime.date
 
 
 def test_enrich_keeps_every_customer_and_dedups_sources(spark):
+    # made-up customers, devices, postcodes and areas for the test
     raw = spark.createDataFrame([
         ("c1", "Male", "d1", "A1", D(1990, 1, 1), "\U0001F44B\U0001F3FD"),
         ("c2", "Female", "d2", "A2", D(2000, 7, 1), "\U0001F44B"),
@@ -40,6 +41,7 @@ def test_enrich_keeps_every_customer_and_dedups_sources(spark):
 
 
 def test_conflicting_source_rows_resolve_the_same_way_each_run(spark):
+    # made-up customer and device register rows for the test
     raw = spark.createDataFrame([("c1", "Male", "d1", None, None, None)], RAW)
     devices = spark.createDataFrame([("d1", "Trail 2", "Trail", D(2022, 1, 1)),
                                      ("d1", "Summit", "Summit", D(2023, 1, 1))], DEVICES)
