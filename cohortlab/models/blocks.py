@@ -191,76 +191,111 @@ def one_way_rss(rows: DataFrame, treat: str, y: str) -> tuple[int, int, float]:
     return int(r["n"] or 0), int(r["k"] or 0), float(r["rss"] or 0.0)
 
 
-def cell_patterns(rows: DataFrame, block: str, treat: str, y: str, levels: list[str], centre: float) -> list:
-    """Per pattern of cell sizes: blocks, and sums of centred cell means and of their products.
-
-    Returns ``(count, sizes[k], sums[k], products[k, k])`` per pattern.
-    """
+def pattern_table(rows: DataFrame, block: str, treat: str, y: str, levels: list[str], centre: float) -> DataFrame:
+    """Per pattern ``n`` of cell sizes: blocks (``count``), sums ``s<i>`` of centred cell means and products ``p<i>_<j>``."""
     k = len(levels)
     prof = block_profiles(rows, block, treat, y, levels)
     dev = [F.when(F.col("n")[i] > 0, F.col("mean")[i] - F.lit(centre)).otherwise(F.lit(0.0)) for i in range(k)]
     aggs = [F.count(F.lit(1)).alias("count")]
     aggs += [F.sum(dev[i]).alias(f"s{i}") for i in range(k)]
     aggs += [F.sum(dev[i] * dev[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
-    out = []
-    for r in prof.groupBy("n").agg(*aggs).collect():
+    return prof.groupBy("n").agg(*aggs)
+
+
+def pattern_arrays(records, k: int):
+    """(count[K], sizes[K, k], sums[K, k], products[K, k, k]) from pattern rows (Rows or dicts)."""
+    cnt, sizes, sums, prods = [], [], [], []
+    for r in records:
         prod = np.zeros((k, k))
         for i in range(k):
             for j in range(i, k):
                 prod[i, j] = prod[j, i] = r[f"p{i}_{j}"]
-        out.append((int(r["count"]), np.array(r["n"], float), np.array([r[f"s{i}"] for i in range(k)]), prod))
-    return out
+        cnt.append(float(r["count"]))
+        sizes.append(np.asarray(r["n"], float))
+        sums.append([r[f"s{i}"] for i in range(k)])
+        prods.append(prod)
+    return (np.array(cnt, float), np.array(sizes, float).reshape(-1, k), np.array(sums, float).reshape(-1, k),
+            np.array(prods, float).reshape(-1, k, k))
+
+
+def cell_patterns(rows: DataFrame, block: str, treat: str, y: str, levels: list[str], centre: float):
+    """The pattern table collected as arrays (see ``pattern_arrays``)."""
+    return pattern_arrays(pattern_table(rows, block, treat, y, levels, centre).collect(), len(levels))
+
+
+def _fixed_part(arrays, x_levels: np.ndarray) -> np.ndarray:
+    """Z'Z over the patterns, without the within-cell squared deviations."""
+    cnt, sizes, sums, prods = arrays
+    p = x_levels.shape[1]
+    zz = np.zeros((p + 1, p + 1))
+    zz[:p, :p] = np.einsum("k,kt,ti,tj->ij", cnt, sizes, x_levels, x_levels)
+    zz[:p, p] = zz[p, :p] = np.einsum("kt,kt,ti->i", sizes, sums, x_levels)
+    zz[p, p] = float(np.sum(sizes * np.einsum("ktt->kt", prods)))
+    return zz
+
+
+def _ratio_part(arrays, x_levels: np.ndarray, g1: float, g2: float) -> tuple[np.ndarray, float]:
+    """What the random effects take off Z'Z at ratios (g1, g2), and their log-determinant terms.
+
+    Both are sums over patterns, so partial sums over any split of the patterns add up.
+    """
+    cnt, sizes, sums, prods = arrays
+    p = x_levels.shape[1]
+    present = sizes > 0
+    diag = np.einsum("ktt->kt", prods)
+    d = np.where(present, 1.0 + sizes * g2, 1.0)
+    a = np.where(present, g2 / d * sizes ** 2, 0.0)
+    sub = np.zeros((p + 1, p + 1))
+    sub[:p, :p] = np.einsum("k,kt,ti,tj->ij", cnt, a, x_levels, x_levels)
+    sub[:p, p] = np.einsum("kt,kt,ti->i", a, sums, x_levels)
+    sub[p, p] = float(np.sum(a * diag))
+    c = np.where(present, sizes / d, 0.0)
+    mb = c.sum(axis=1)
+    wb = g1 / (1.0 + g1 * mb)
+    ux = c @ x_levels
+    sub[:p, :p] += np.einsum("k,k,ki,kj->ij", wb, cnt, ux, ux)
+    uy = np.einsum("kt,kt->k", c, sums)
+    sub[:p, p] += np.einsum("k,ki,k->i", wb, ux, uy)
+    sub[p, p] += float(np.einsum("k,kt,ku,ktu->", wb, c, c, prods))
+    sub[p, :p] = sub[:p, p]
+    logs = float(np.sum(cnt[:, None] * np.log(d)) + np.sum(cnt * np.log1p(g1 * mb)))
+    return sub, logs
+
+
+def _criterion(zz: np.ndarray, sub: np.ndarray, logs: float, n: int):
+    p = zz.shape[0] - 1
+    m = zz - sub
+    mxx, mxy, myy = m[:p, :p], m[:p, p], m[p, p]
+    sign, logdet = np.linalg.slogdet(mxx)
+    if sign <= 0:
+        return None
+    inv = np.linalg.inv(mxx)
+    beta = inv @ mxy
+    r2 = float(myy - mxy @ beta)
+    if r2 <= 0:
+        return None
+    sigma2 = r2 / (n - p)
+    return float(logs + logdet + (n - p) * (1 + math.log(2 * math.pi * sigma2))), beta, inv, sigma2
+
+
+def _fit(best, g1: float, g2: float, converged: bool) -> MixedFit:
+    crit_val, beta, inv, sigma2 = best
+    return MixedFit(beta, np.sqrt(np.diag(inv) * sigma2), sigma2, (g1, g2), crit_val, converged)
 
 
-def reml_nested_patterns(patterns: list, x_levels: np.ndarray, ss_total: float, n: int) -> MixedFit:
-    """REML for random block and cell intercepts from ``cell_patterns``.
+def reml_nested_patterns(arrays, x_levels: np.ndarray, ss_total: float, n: int) -> MixedFit:
+    """REML for random block and cell intercepts from collected pattern arrays.
 
     ``x_levels[t]`` is the fixed-effect design row of treatment ``t``. With cell ``c`` of size
     ``n_c`` and centred mean ``e_c``, ``s_c = n_c [x_c, e_c]``; see ``cohortlab.models.mixed``
     for the criterion. Each evaluation costs one pass over the patterns, not over the data.
     """
     p = x_levels.shape[1]
-    cnt = np.array([c for c, *_ in patterns], float)
-    sizes = np.array([s for _, s, _, _ in patterns])
-    sums = np.array([s for _, _, s, _ in patterns])
-    prods = np.array([q for *_, q in patterns])
-    present = sizes > 0
-    diag = np.einsum("ktt->kt", prods)
-    zz = np.zeros((p + 1, p + 1))
-    zz[:p, :p] = np.einsum("k,kt,ti,tj->ij", cnt, sizes, x_levels, x_levels)
-    zz[:p, p] = zz[p, :p] = np.einsum("kt,kt,ti->i", sizes, sums, x_levels)
-    zz[p, p] = float(np.sum(sizes * diag) + ss_total)
+    zz = _fixed_part(arrays, x_levels)
+    zz[p, p] += ss_total
 
     def parts(g1: float, g2: float):
-        d = np.where(present, 1.0 + sizes * g2, 1.0)
-        a = np.where(present, g2 / d * sizes ** 2, 0.0)
-        m = zz.copy()
-        m[:p, :p] -= np.einsum("k,kt,ti,tj->ij", cnt, a, x_levels, x_levels)
-        m[:p, p] -= np.einsum("kt,kt,ti->i", a, sums, x_levels)
-        m[p, :p] = m[:p, p]
-        m[p, p] -= float(np.sum(a * diag))
-        c = np.where(present, sizes / d, 0.0)
-        mb = c.sum(axis=1)
-        wb = g1 / (1.0 + g1 * mb)
-        ux = c @ x_levels
-        m[:p, :p] -= np.einsum("k,k,ki,kj->ij", wb, cnt, ux, ux)
-        uy = np.einsum("kt,kt->k", c, sums)
-        m[:p, p] -= np.einsum("k,ki,k->i", wb, ux, uy)
-        m[p, :p] = m[:p, p]
-        m[p, p] -= float(np.einsum("k,kt,ku,ktu->", wb, c, c, prods))
-        mxx, mxy, myy = m[:p, :p], m[:p, p], m[p, p]
-        sign, logdet = np.linalg.slogdet(mxx)
-        if sign <= 0:
-            return None
-        inv = np.linalg.inv(mxx)
-        beta = inv @ mxy
-        r2 = float(myy - mxy @ beta)
-        if r2 <= 0:
-            return None
-        sigma2 = r2 / (n - p)
-        crit = float(np.sum(cnt[:, None] * np.log(d)) + np.sum(cnt * np.log1p(g1 * mb)) + logdet
-                     + (n - p) * (1 + math.log(2 * math.pi * sigma2)))
-        return crit, beta, inv, sigma2
+        return _criterion(zz, *_ratio_part(arrays, x_levels, g1, g2), n)
 
     def f(theta):
         r = parts(theta[0] ** 2, theta[1] ** 2)
@@ -273,5 +308,77 @@ def reml_nested_patterns(patterns: list, x_levels: np.ndarray, ss_total: float,
             best = (x, val, ok)
     theta, _, converged = best
     g1, g2 = float(theta[0] ** 2), float(theta[1] ** 2)
-    crit_val, beta, inv, sigma2 = parts(g1, g2)
-    return MixedFit(beta, np.sqrt(np.diag(inv) * sigma2), sigma2, (g1, g2), crit_val, converged)
+    return _fit(parts(g1, g2), g1, g2, converged)
+
+
+def _evaluator(points: np.ndarray, k: int, x_levels: np.ndarray):
+    """mapInPandas body: partial ratio terms of every point (index -1: the fixed part) per partition."""
+    def run(batches):
+        import pandas as pd
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            arrays = pattern_arrays(pdf.to_dict("records"), k)
+            out_k, out_i, out_v = [], [], []
+            fixed = _fixed_part(arrays, x_levels).ravel()
+            out_k += [-1] * len(fixed)
+            out_i += list(range(len(fixed)))
+            out_v += list(fixed)
+            for j, (t1, t2) in enumerate(points):
+                sub, logs = _ratio_part(arrays, x_levels, t1 * t1, t2 * t2)
+                vals = list(sub.ravel()) + [logs]
+                out_k += [j] * len(vals)
+                out_i += list(range(len(vals)))
+                out_v += vals
+            yield pd.DataFrame({"k": out_k, "i": out_i, "v": out_v})
+    return run
+
+
+def reml_nested_on_spark(table: DataFrame, k: int, x_levels: np.ndarray, ss_total: float, n: int,
+                         grid: int = 9, tol: float = 1e-7, start_high: float = 10.0) -> MixedFit:
+    """The same REML fit with the pattern table left on Spark, for designs with very many patterns.
+
+    The square roots of the two ratios are searched on a ``grid`` x ``grid`` lattice that zooms
+    in on the best point (widening first while the best lies on the upper edge); each lattice is
+    one Spark pass whose partitions return partial sums of the ratio terms per point. The upper
+    edge widens at most eight times (ratios up to about 6.5e11 with the default start).
+    """
+    p = x_levels.shape[1]
+    side = p + 1
+
+    def evaluate(points: np.ndarray):
+        parts = table.mapInPandas(_evaluator(points, k, x_levels), "k int, i int, v double")
+        sums = parts.groupBy("k", "i").agg(F.sum("v").alias("v")).collect()
+        fixed = np.zeros(side * side)
+        terms = np.zeros((len(points), side * side + 1))
+        for r in sums:
+            if r.k < 0:
+                fixed[r.i] = r.v
+            else:
+                terms[r.k, r.i] = r.v
+        zz = fixed.reshape(side, side)
+        zz[p, p] += ss_total
+        return [_criterion(zz, t[:-1].reshape(side, side), float(t[-1]), n) for t in terms]
+
+    lo, hi = np.zeros(2), np.full(2, start_high)
+    best_pt, best = None, None
+    widened = 0
+    for _ in range(200):
+        axes = [np.linspace(lo[d], hi[d], grid) for d in range(2)]
+        points = np.array([(a, b) for a in axes[0] for b in axes[1]])
+        results = evaluate(points)
+        vals = [r[0] if r else math.inf for r in results]
+        j = int(np.argmin(vals))
+        if best is None or vals[j] <= best[0]:
+            best_pt, best = points[j], results[j]
+        step = (hi - lo) / (grid - 1)
+        at_edge = [best_pt[d] >= hi[d] - step[d] / 2 for d in range(2)]
+        if any(at_edge) and widened < 8:
+            hi = np.where(at_edge, hi * 4.0, hi)
+            widened += 1
+            continue
+        if np.all(step < tol * np.maximum(1.0, best_pt)):
+            break
+        lo, hi = np.maximum(best_pt - step, 0.0), best_pt + step
+    g1, g2 = float(best_pt[0] ** 2), float(best_pt[1] ** 2)
+    return _fit(best, g1, g2, best is not None)

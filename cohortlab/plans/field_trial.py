@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from cohortlab.functions.distributions import chi2_upper
-from cohortlab.models.blocks import (additive_coefficients, block_profiles, cell_patterns, one_way_rss,
-                                     reml_nested_patterns, solve_additive, treatment_levels, valid_plots,
-                                     within_block_sums)
-from cohortlab.sources.tables import read_table
+from cohortlab.models.blocks import (additive_coefficients, block_profiles, one_way_rss, pattern_arrays,
+                                     pattern_table, reml_nested_on_spark, reml_nested_patterns, solve_additive,
+                                     treatment_levels, valid_plots, within_block_sums)
+from cohortlab.session import output_path
+from cohortlab.sources.tables import overwrite_table, read_table
 
 MODELS = ("treatment", "additive", "interaction")
 
@@ -120,16 +121,30 @@ def block_variance_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(variance_components(_trial(spark, data_dir)), schema)
 
 
-def nested_block_lmm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """REML fit of yield on treatment with random intercepts for patch and for treatment within patch."""
+# Patterns of cell sizes the driver takes whole; designs with more are fitted with the patterns on Spark.
+DRIVER_PATTERNS = 100_000
+
+
+def nested_block_lmm(spark: SparkSession, data_dir: str, driver_patterns: int = DRIVER_PATTERNS) -> DataFrame:
+    """REML fit of yield on treatment with random intercepts for patch and for treatment within patch.
+
+    At most ``driver_patterns`` + 1 pattern rows reach the driver; beyond that the pattern table
+    is written once and the criterion is evaluated on Spark, a lattice of ratios per pass.
+    """
     trial = _trial(spark, data_dir)
     sums = within_block_sums(trial.profiles, trial.k)
     gm = float(sums["grand_mean"])
-    patterns = cell_patterns(trial.rows, "patch", "treatment", "yield", trial.levels, gm)
+    table = pattern_table(trial.rows, "patch", "treatment", "yield", trial.levels, gm)
     x_levels = np.eye(trial.k)
     x_levels[:, 0] = 1.0
     names = ["(Intercept)"] + [f"treatment{lv}" for lv in trial.levels[1:]]
-    fit = reml_nested_patterns(patterns, x_levels, float(sums["ss"]), int(round(sums["N"])))
+    ss, n = float(sums["ss"]), int(round(sums["N"]))
+    head = table.limit(driver_patterns + 1).collect()
+    if len(head) <= driver_patterns:
+        fit = reml_nested_patterns(pattern_arrays(head, trial.k), x_levels, ss, n)
+    else:
+        written = overwrite_table(table, output_path(spark, "field_trial", data_dir, "cell_patterns"))
+        fit = reml_nested_on_spark(written, trial.k, x_levels, ss, n)
     beta = fit.beta.copy()
     beta[0] += gm
     rows = [(nm, float(b), float(se), float(b / se) if se > 0 else None)

@@ -184,3 +184,17 @@ def test_random_intercept_reml_matches_dense_fit():
     assert fit.criterion == pytest.approx(crit, abs=1e-8)
     assert np.allclose(fit.beta, beta, atol=1e-8)
     assert all(dense(fit.ratios[0] * f)[0] >= crit - 1e-9 for f in (0.9, 1.1))
+
+
+@pytest.mark.parametrize("design", [DESIGN, _unbalanced(11)], ids=["balanced", "unbalanced"])
+def test_nested_reml_on_spark_matches_driver_fit(spark, tmp_path, design):
+    from cohortlab.plans import field_trial
+    folder = tmp_path / "trial"
+    folder.mkdir()
+    _frame(spark, design).write.parquet(str(folder / "plots.parquet"))
+    on_driver = {r.term: r for r in field_trial.nested_block_lmm(spark, str(folder)).collect()}
+    on_spark = {r.term: r for r in field_trial.nested_block_lmm(spark, str(folder), driver_patterns=0).collect()}
+    assert set(on_driver) == set(on_spark)
+    assert on_spark["reml_criterion"].estimate == pytest.approx(on_driver["reml_criterion"].estimate, abs=1e-7)
+    for term, r in on_driver.items():
+        assert on_spark[term].estimate == pytest.approx(r.estimate, rel=1e-4, abs=1e-4), term
