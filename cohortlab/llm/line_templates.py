@@ -52,7 +52,7 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     dropped = (lines.join(recurring, "template").where(F.struct("doc_id", "line") > F.col("first"))
                .groupBy("doc_id").agg(F.collect_set("line").alias("_dropped")))
     kept = F.expr("filter(split(text, '\\n'), (line, i) -> NOT array_contains(_dropped, i))")
-    return (documents.drop("lines_dropped").join(dropped, "doc_id", "left")
+    return (documents.drop("lines_dropped").join(dropped.hint("merge"), "doc_id", "left")
             .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
             .withColumn("lines_dropped", F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped"))).drop("_dropped")
             .select(*[c for c in documents.columns if c != "lines_dropped"], "lines_dropped"))

@@ -26,7 +26,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     groups = near_duplicate_groups(docs, run_folder(spark, "near-duplicates"))
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(groups.where("kept").select("doc_id").hint("merge"), "doc_id", "left_semi")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     sized, mix = mix_sources(docs, cycled_weights(docs), run_folder(spark, "mixing"))
     copies = (mix.groupBy("doc_id").agg(F.sum("words").alias("taken")).join(sized.select("doc_id", "size"), "doc_id")
               .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0"))
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
