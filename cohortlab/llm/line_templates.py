@@ -5,59 +5,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.llm.common import run_folder, stored
+
 #: Leading tokens that a branch of the template tree fixes.
 LEADING_TOKENS = 3
 #: Lines of fewer tokens match a template only as a whole.
-FLEXIBLE_TOKENS = 8
+FLEXIBLE_TOKENS = 16
 
 
-def _templates(lines: Column) -> Column:
-    """For each line, the hashes of the templates that it fits.
+def _templates(line: Column, n: Column) -> list[Column]:
+    """Hashes of up to three templates that a line of n tokens fits, else null.
 
-    The tree branches by token count and then by leading tokens; tokens with a digit are variable. At the
-    leaf a line fits its own text and, when long enough, two templates that leave every other token open,
-    so lines that differ in one field, or in half of them, still meet. Blank lines fit none.
+    The tree branches by token count and then by leading tokens; a token's part from its first digit on is
+    variable. At the leaf a line fits its own text and, when long enough, two templates that leave its first or
+    its second half open, so lines that differ in fields of one half still meet. Blank lines fit none.
     """
-    def of(line: Column) -> Column:
-        tokens = F.split(F.trim(line), r"[ \t\r]+")
-        head, n = F.slice(tokens, 1, LEADING_TOKENS), F.size(tokens)
-        every_other = lambda odd: F.xxhash64(F.lit(odd), n, head, F.filter(tokens, lambda _, i: i % 2 == odd))
-        return (F.when(F.trim(line) == "", F.array().cast("array<bigint>"))
-                .when(n < FLEXIBLE_TOKENS, F.array(F.xxhash64(F.lit(2), tokens)))
-                .otherwise(F.array(F.xxhash64(F.lit(2), tokens), every_other(0), every_other(1))))
-    return F.transform(lines, of)
+    tokens = lambda count: F.call_function("substring_index", line, F.lit(" "), count)
+    half, lead = F.shiftright(n, 1), tokens(F.lit(LEADING_TOKENS))
+    return [F.when(F.trim(line) != "", F.xxhash64(line)),
+            F.when(n >= FLEXIBLE_TOKENS, F.xxhash64(F.lit(1), n, lead, tokens(half))),
+            F.when(n >= FLEXIBLE_TOKENS, F.xxhash64(F.lit(2), n, lead, tokens(half - n)))]
 
 
-def drop_recurring_lines(documents: DataFrame) -> DataFrame:
-    """Remove lines whose template recurs across documents, all but its first occurrence.
+def drop_recurring_lines(documents: DataFrame, folder: str) -> DataFrame:
+    """Remove lines whose template recurs across documents, but for the first document that holds it.
 
     ``documents`` has doc_id (long, unique, not null) and text. A template recurs when documents hold it at different
     places, a place being the line's number and the document's number of lines. Whole copies of a document
-    hold their lines at the same places, so they stay whole for near-duplicate removal to judge. The first
-    occurrence, by doc_id and line, is kept, so no content leaves the corpus.
+    hold their lines at the same places, so they stay whole for near-duplicate removal to judge. The document
+    with the smallest doc_id keeps its lines, so no content leaves the corpus.
 
     Returns all columns with the new text, and lines_dropped (an own column of that name is replaced). A null
-    text stays null, repeated rows stay, and a document may be left with an empty text.
+    text stays null, and a document may be left with an empty text. Line hashes are kept in ``folder``.
     """
-    masked = F.regexp_replace("text", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>")
-    lines = (documents.select("doc_id", F.posexplode(_templates(F.split(masked, "\n"))).alias("line", "templates"),
-                              (F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))).alias("n_lines"))
-             .select("doc_id", "line", "n_lines", F.explode("templates").alias("template")))
-    place = F.struct("line", "n_lines")
-    recurring = (lines.groupBy("template").agg(F.min(place).alias("low"), F.max(place).alias("high"),
-                                               F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
-                                               F.min(F.struct("doc_id", "line")).alias("first"))
-                 .where("low <> high AND first_doc <> last_doc").select("template", "first"))
-    # a line goes if any template it fits has an earlier line
-    dropped = (lines.join(recurring, "template").where(F.struct("doc_id", "line") > F.col("first"))
+    masked = F.regexp_replace("text", r"[0-9]\S*", "<*>")
+    split = documents.select("doc_id", F.split(masked, "\n").alias("parts")).select("doc_id", "parts", F.size("parts").alias("n_lines"))
+    n = F.length("line_text") - F.length(F.replace("line_text", F.lit(" "), F.lit(""))) + 1
+    hashed = stored(split.select("doc_id", "n_lines", F.posexplode_outer("parts").alias("line", "line_text")).withColumn("tokens", n)
+                    .select("doc_id", "line", "n_lines", F.array(*_templates(F.col("line_text"), F.col("tokens"))).alias("templates")), folder, "lines")
+    lines = (hashed.select("doc_id", "line", (F.col("line") * F.lit(1 << 32) + F.col("n_lines")).alias("place"),
+                           F.explode("templates").alias("template")).where("template IS NOT NULL"))
+    recurring = (lines.groupBy("template").agg(F.min("place").alias("low"), F.max("place").alias("high"),
+                                               F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+                 .where("low <> high AND first_doc <> last_doc").select("template", "first_doc"))
+    dropped = (lines.join(recurring, "template").where("doc_id > first_doc")
                .groupBy("doc_id").agg(F.collect_set("line").alias("_dropped")))
     kept = F.expr("filter(split(text, '\\n'), (line, i) -> NOT array_contains(_dropped, i))")
     return (documents.drop("lines_dropped").join(dropped.hint("merge"), "doc_id", "left")
             .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-            .withColumn("lines_dropped", F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped"))).drop("_dropped")
+            .withColumn("lines_dropped", F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")))
             .select(*[c for c in documents.columns if c != "lines_dropped"], "lines_dropped"))
 
 
 def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without recurring lines: doc_id, text, lines_dropped."""
-    return drop_recurring_lines(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return drop_recurring_lines(documents, run_folder(spark, "lines"))

@@ -20,7 +20,8 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that recur across documents, and documents that held nothing else."""
-    return drop_recurring_lines(docs).where(F.trim("text") != "").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    lines = drop_recurring_lines(docs, run_folder(spark, "lines"))
+    return lines.where(F.trim("text") != "").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
