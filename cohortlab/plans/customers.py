@@ -54,13 +54,12 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def sex_by_segment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by segment and coded sex with totals; ``all`` also counts customers of unknown sex."""
     c = recode(read_table(spark, data_dir, "customers"))
-    cube = c.cube("new_customer").agg(
-        F.sum(F.when(F.col("sex_male") == 0, 1).otherwise(0)).cast("bigint").alias("female"),
-        F.sum(F.when(F.col("sex_male") == 1, 1).otherwise(0)).cast("bigint").alias("male"),
-        F.count(F.lit(1)).alias("all"),
-        F.grouping("new_customer").alias("_total"))
-    label = (F.when(F.col("_total") == 1, "total").when(F.col("new_customer") == 1, "new").otherwise("old"))
-    return cube.select(label.alias("segment"), "female", "male", "all")
+    new = F.col("new_customer") == 1
+    row = lambda name, chosen: F.struct(
+        F.lit(name).alias("segment"), F.count_if(chosen & (F.col("sex_male") == 0)).alias("female"),
+        F.count_if(chosen & (F.col("sex_male") == 1)).alias("male"), F.count_if(chosen).alias("all"))
+    rows = c.agg(F.array(row("new", new), row("old", ~new), row("total", F.lit(True))).alias("rows"))
+    return rows.select(F.inline("rows"))
 
 
 def sessions_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
