@@ -189,7 +189,7 @@ def near_duplicate_groups(documents: DataFrame, folder: str, percent: int = 80)
         return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
     tasks = block_tasks(candidates, "tied", "doc_id", TASK_DOCUMENTS)
-    links = (documents.join(tasks, "doc_id").groupBy("tied", "task_i", "task_j")
+    links = (documents.join(tasks.hint("merge"), "doc_id").groupBy("tied", "task_i", "task_j")
              .applyInPandas(confirm, "a long, b long"))
     groups = connected_components(links, f"{folder}/groups")
 
