@@ -85,7 +85,7 @@ class LanguageModel:
         features, starts = words.features()
         if not len(starts):
             return np.zeros((0, len(self.languages)), np.float32)
-        scores = np.add.reduceat(self.weights[features].sum(1), starts)
+        scores = np.add.reduceat(self.weights[features[:, 0]] + self.weights[features[:, 1]], starts)
         candidates = self.written[words.scripts]
         scores = np.where(candidates, scores, -1e3)
         silent = (words.scripts < 0) | ~candidates.any(1)
@@ -191,8 +191,8 @@ def label_languages(documents: DataFrame, model: LanguageModel, keep: list[str]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])
         for batch in batches:
-            for k in range(0, len(batch), 1000):
-                part = batch.slice(k, 1000)
+            for k in range(0, len(batch), 3000):
+                part = batch.slice(k, 3000)
                 langs, scores, spans = zip(*label(part.column(0).to_pylist()))
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(langs), pa.array(scores, pa.float64()),
                                                   pa.array(spans, pa.list_(span))], [*keep, "lang_pred", "score", "spans"])
