@@ -94,26 +94,46 @@ class LanguageModel:
         return np.maximum(scores, -50)
 
 
-def label_words(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
-    """Likeliest language of each word when every change of language costs ``penalty`` (Viterbi)."""
-    total = scores.sum(0, dtype=np.float64)
-    best = int(total.argmax())
+def single_language(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> int:
+    """The language of all words of a text, if no stretch in others gains what the changes would cost; else -1."""
+    best = int(scores.sum(0, dtype=np.float64).argmax())
     ahead = np.cumsum(scores - scores[:, best:best + 1], 0, dtype=np.float64)
-    lowest = np.minimum(np.minimum.accumulate(ahead, 0), 0)
-    if (ahead - lowest).max(initial=0) <= penalty / 2:
-        return np.full(len(scores), best)  # no stretch in another language gains what a change costs
-    value, came_from = scores[0].astype(np.float64), np.empty(scores.shape, np.int32)
+    gain = ahead - np.minimum(np.minimum.accumulate(ahead, 0), 0)
+    # one change can give a stretch at each end of the text, every further one a stretch between them
+    ends = max(ahead.max(), 0) + gain[-1].max()
+    return best if gain.max() <= penalty and ends <= penalty else -1
+
+
+def label_words(texts: list[np.ndarray], penalty: float = SWITCH_PENALTY) -> list[np.ndarray]:
+    """Likeliest language of each word when every change of language costs ``penalty`` (Viterbi).
+
+    Takes the word scores of many non-empty texts and steps through all of them together, a position at a time.
+    """
+    if not texts:
+        return []
+    lengths = np.array([len(scores) for scores in texts])
+    rank = np.empty(len(texts), np.int64)
+    rank[np.argsort(-lengths, kind="stable")] = np.arange(len(texts))
+    active = np.searchsorted(np.sort(-lengths), -np.arange(lengths.max()))  # texts that reach each position
+    first = np.cumsum(active) - active
+    ends = np.cumsum(lengths)
+    place = first[np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)] + np.repeat(rank, lengths)
+    scores = np.empty((ends[-1], texts[0].shape[1]), np.float32)
+    scores[place] = np.concatenate(texts)
+
+    value, came_from = scores[:active[0]].astype(np.float64), np.empty(scores.shape, np.int16)
     stay = np.arange(scores.shape[1])
-    for t in range(1, len(scores)):
-        top = int(value.argmax())
-        switch = value < value[top] - penalty
-        came_from[t] = np.where(switch, top, stay)
-        value = np.where(switch, value[top] - penalty, value) + scores[t]
-    path = np.empty(len(scores), np.int64)
-    path[-1] = value.argmax()
-    for t in range(len(scores) - 1, 0, -1):
-        path[t - 1] = came_from[t, path[t]]
-    return path
+    for start, n in zip(first[1:].tolist(), active[1:].tolist()):
+        now = value[:n]
+        changed = now.max(1, keepdims=True) - penalty
+        came_from[start:start + n] = np.where(now < changed, now.argmax(1)[:, None], stay)
+        value[:n] = np.maximum(now, changed) + scores[start:start + n]
+    path, state, rows = np.empty(len(scores), np.int64), value.argmax(1), np.arange(len(texts))
+    for start, n in zip(first[::-1].tolist(), active[::-1].tolist()):
+        path[start:start + n] = state[:n]
+        if start:
+            state[:n] = came_from[start + rows[:n], state[:n]]
+    return np.split(path[place], ends[:-1])
 
 
 def learn_languages(labelled: DataFrame, documents: int = LEARNED_DOCUMENTS) -> LanguageModel:
@@ -172,17 +192,18 @@ def label_languages(documents: DataFrame, model: LanguageModel, keep: list[str]
             yield from ((UNDETERMINED, 0.0, []) for _ in texts)
             return
         scores, names = model.word_scores(words), model.languages
-        for start, end in zip(words.borders[:-1].tolist(), words.borders[1:].tolist()):
-            which = words.which[start:end]
-            lettered = words.scripts[which] >= 0
+        which = [words.which[a:b] for a, b in zip(words.borders[:-1].tolist(), words.borders[1:].tolist())]
+        single = [single_language(scores[w]) if len(w) else 0 for w in which]
+        mixed = iter(label_words([scores[w] for w, language in zip(which, single) if language < 0]))
+        for w, language in zip(which, single):
+            path = next(mixed) if language < 0 else np.full(len(w), language)
+            lettered = words.scripts[w] >= 0
             if not lettered.any():
                 yield UNDETERMINED, 0.0, []
                 continue
-            own = scores[which]
-            path = label_words(own)
             held = np.bincount(path[lettered], minlength=len(names))
             best = int(held.argmax())
-            total = own[path == best].sum(0, dtype=np.float64)
+            total = scores[w[path == best]].sum(0, dtype=np.float64)
             odds = 1 / np.exp(np.minimum(total - total[best], 0)).sum()
             cuts = [0, *(np.flatnonzero(np.diff(path)) + 1).tolist(), len(path)]
             yield (names[best], float(held[best] / lettered.sum() * odds),

@@ -1,5 +1,6 @@
 """Operators on documents, each against a brute-force version or an exact round trip. All texts are made up."""
 
+import itertools
 import os
 import random
 
@@ -166,3 +167,17 @@ def test_encoder_survives_odd_texts():
     exact = Tokenizer.from_file(path)
     assert [ids.tolist() for ids in tokens.document_ids(pa.array(texts), path)] == [
         exact.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
+
+
+def test_labels_of_many_texts_equal_the_best_path_of_each():
+    random = np.random.default_rng(3)
+    texts = [-random.gamma(0.5, 8, (n, 3)).astype(np.float32) for n in (1, 2, 5, 5, 7)]
+    for scores, path in zip(texts, languages.label_words(texts, 6.0)):
+        def value(languages):
+            languages = np.array(languages)
+            return scores[np.arange(len(scores)), languages].sum(dtype=float) - 6.0 * np.count_nonzero(np.diff(languages))
+        best = max(map(value, itertools.product(range(3), repeat=len(scores))))
+        assert np.isclose(value(path), best)
+        if (one := languages.single_language(scores, 6.0)) >= 0:
+            assert np.isclose(value([one] * len(scores)), best)
+    assert languages.label_words([]) == []
