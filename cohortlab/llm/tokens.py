@@ -21,8 +21,8 @@ from cohortlab.llm.common import run_folder, stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-#: Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a worker remembers before it forgets those that the next texts do not use.
+REMEMBERED_WORDS = 250_000
 
 #: One entry of a file's seek table: the document, its number of ids, its frame's compressed size and the ids' CRC-32.
 ENTRY = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("size", "<u4"), ("crc32", "<u4")])
@@ -65,9 +65,10 @@ class Encoder:
                                             r"([a-z0-9])([.,!?;:])", r"\1 \2")
         lists = pc.split_pattern(pc.replace_substring(spaced, "\n", " "), " ")
         words = lists.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > REMEMBERED_WORDS:
-            self._known = {"": b""}
-        known, distinct = self._known, words.dictionary.to_numpy(zero_copy_only=False).tolist()
+            self._known = {part: self._known[part] for part in distinct if part in self._known}
+        known = self._known
         self._learn([part for part in distinct if part not in known])
         encoded = [known[part] for part in distinct]
 
@@ -92,8 +93,8 @@ def encoder(path: str) -> Encoder:
 
 def document_ids(texts: pa.Array, path: str, end_id: int = END_ID) -> Iterator[np.ndarray]:
     """Ids of each whole text with ``end_id`` appended; a null text gives the end id alone."""
-    for k in range(0, len(texts), 2000):
-        yield from encoder(path).encode(texts[k:k + 2000].to_pylist(), end_id)
+    for k in range(0, len(texts), 1000):
+        yield from encoder(path).encode(texts[k:k + 1000].to_pylist(), end_id)
 
 
 def _file(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
