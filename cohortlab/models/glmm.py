@@ -168,7 +168,8 @@ def minimise(batch_eval, starts: list[np.ndarray], frees: list[list[int]], itera
     """Damped Newton minimisation of several problems at once; ``batch_eval`` evaluates a list of points.
 
     Each round costs two evaluation passes: a finite-difference stencil at every current point,
-    then a backtracking line search along every Newton direction.
+    then a backtracking line search along every Newton direction. A problem has converged when a full
+    Newton step could lower its deviance by next to nothing, whatever made the search stop.
     """
     thetas = [np.array(s, float) for s in starts]
     done = [False] * len(thetas)
@@ -181,7 +182,7 @@ def minimise(batch_eval, starts: list[np.ndarray], frees: list[list[int]], itera
         stencils = {i: _stencil(thetas[i], hs[i], frees[i]) for i in active}
         flat = [p for i in active for p in stencils[i]]
         vals = batch_eval(np.array(flat))
-        pos, steps = 0, {}
+        pos, steps, settled = 0, {}, {}
         for i in active:
             n = len(stencils[i])
             f0, grad, hess = _derivatives(vals[pos:pos + n], hs[i], frees[i])
@@ -196,6 +197,7 @@ def minimise(batch_eval, starts: list[np.ndarray], frees: list[list[int]], itera
                     lam = max(2 * lam, 1e-6 * (1 + np.abs(np.diag(hess)).max()))
             direction = -np.linalg.solve(mat, grad)
             state[i] = NewtonState(thetas[i].copy(), f0, hess, False)
+            settled[i] = bool(-grad @ direction <= 1e-6 + 1e-12 * abs(f0))
             steps[i] = (direction, f0)
         trials = {i: [0.5 ** k for k in range(8)] for i in active}
         flat = []
@@ -218,10 +220,10 @@ def minimise(batch_eval, starts: list[np.ndarray], frees: list[list[int]], itera
                 small = np.max(np.abs(moved)) < tol * (1 + np.max(np.abs(thetas[i])))
                 if small or f0 - block[best] < 1e-10:
                     done[i] = True
-                    state[i] = NewtonState(thetas[i].copy(), float(block[best]), state[i].hessian, True)
+                    state[i] = NewtonState(thetas[i].copy(), float(block[best]), state[i].hessian, settled[i])
             else:
                 done[i] = True
-                state[i] = NewtonState(thetas[i].copy(), f0, state[i].hessian, True)
+                state[i] = NewtonState(thetas[i].copy(), f0, state[i].hessian, settled[i])
     return state
 
 

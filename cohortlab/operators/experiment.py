@@ -115,17 +115,18 @@ COHORT_COLUMNS = [
 ORDER_SIDE_COLUMNS = COHORT_COLUMNS[1:]
 
 
-def order_facts(orders: DataFrame, details: DataFrame, bids: DataFrame, spec: ExperimentSpec) -> DataFrame:
+def order_facts(orders: DataFrame, details: DataFrame, bids: DataFrame | None, spec: ExperimentSpec) -> DataFrame:
     """Qualifying orders with their detail records and bids, before users are attached.
 
     Joining orders to details and bids first keeps NULL keys out of both joins: every
     order row has its ids, so no partition collects the users without orders.
     Orders are unique per snapshot day, and details and bids are de-duplicated on the
-    columns the cohort keeps, so the result is already distinct.
+    columns the cohort keeps, so the result is already distinct. Without ``bids`` the bid columns are left out.
     """
     o = snapshot_orders(orders, spec)
-    joined = (o.join(_detail_records(details, spec), o.order_id == F.col("detail_order_id"), "left")
-              .join(_bid_records(bids, spec), o.order_uuid == F.col("bid_order_uuid"), "left"))
+    joined = o.join(_detail_records(details, spec), o.order_id == F.col("detail_order_id"), "left")
+    if bids is not None:
+        joined = joined.join(_bid_records(bids, spec), o.order_uuid == F.col("bid_order_uuid"), "left")
     return joined.select(
         "user_id", "order_id", "is_respond", "is_match",
         (F.col("total_amt") / 100.0).alias("total_amt_yuan"),
@@ -135,7 +136,7 @@ def order_facts(orders: DataFrame, details: DataFrame, bids: DataFrame, spec: Ex
         "is_final_order", "order_display_id", "order_uuid", "cancel_duration",
         F.coalesce(F.col("detail_type"), F.lit(1)).alias("is_a_of_ab_order"),
         "is_cancel", "is_prepay", "cancel_pay_duration", "respond_duration", "order_subset",
-        "apply_status", "driver_id", "result_status",
+        *([] if bids is None else ["apply_status", "driver_id", "result_status"]),
     )
 
 
@@ -151,7 +152,7 @@ def cohort_with_orders(users: DataFrame, facts: DataFrame) -> DataFrame:
     An inner join lets adaptive execution split a user with a very large number of orders
     across tasks, which an outer join could not do for its right side.
     """
-    return users.join(facts, "user_id", "inner").select(*COHORT_COLUMNS)
+    return users.join(facts, "user_id", "inner").select("group_name", *facts.columns)
 
 
 def cohort_without_orders(users: DataFrame, facts: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -108,17 +110,21 @@ def segment_box_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 COEFFICIENT_SCHEMA = StructType([
     StructField("term", StringType(), False), StructField("estimate", DoubleType(), True),
     StructField("std_error", DoubleType(), True), StructField("df_resid", LongType(), True),
+    StructField("residual_variance", DoubleType(), True),
 ])
 
 
 def coefficient_table(spark: SparkSession, fit, names: list[str] | None = None) -> DataFrame:
-    """Coefficient rows of a fit with t statistics and two-sided p-values on the residual df."""
-    import math
-    names = names or fit.terms
-    rows = []
-    for name, est, se in zip(names, fit.estimate, fit.std_error):
-        ok = not (math.isnan(est) or math.isnan(se))
-        rows.append((name, float(est) if ok else None, float(se) if ok else None, fit.df_resid))
+    """Coefficient rows of a fit with t statistics, two-sided p-values and the residual variance.
+
+    Every term takes a degree of freedom, also one that cannot be estimated. Estimates stand without a
+    standard error when no degrees of freedom are left.
+    """
+    df = fit.n_used - len(fit.terms)
+    widen = math.sqrt(fit.df_resid / df) if df > 0 else math.nan
+    known = lambda value: None if math.isnan(value) else float(value)
+    rows = [(name, known(est), known(se * widen), df, fit.rss / df if df > 0 else None)
+            for name, est, se in zip(names or fit.terms, fit.estimate, fit.std_error)]
     tbl = spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
     t = F.when(F.col("std_error") > 0, F.col("estimate") / F.col("std_error"))
     return tbl.withColumn("t_value", t).withColumn("p_value", t_two_sided_p(F.col("t_value"), F.col("df_resid")))
@@ -126,11 +132,15 @@ def coefficient_table(spark: SparkSession, fit, names: list[str] | None = None)
 
 def age_ols_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of shifted age on the new-customer flag: coefficients and residual variance."""
-    c = recode(read_table(spark, data_dir, "customers")).where(F.col("age_shifted").isNotNull())
+    return age_fit(recode(read_table(spark, data_dir, "customers")))
+
+
+def age_fit(customers: DataFrame) -> DataFrame:
+    """The fit of ``age_ols_by_segment`` over rows with new_customer and age_shifted; without an age a row is left out."""
+    c, spark = customers.where(F.col("age_shifted").isNotNull()), customers.sparkSession
     fit = ols(c, "age_shifted", ["new_customer"])
     tbl = coefficient_table(spark, fit, ["(Intercept)", "new_customer1"])
-    return tbl.select("term", "estimate", "std_error", "t_value", "p_value",
-                      F.lit(fit.residual_variance).cast("double").alias("residual_variance"),
+    return tbl.select("term", "estimate", "std_error", "t_value", "p_value", "residual_variance",
                       F.lit(fit.n_used).cast("bigint").alias("n_used"))
 
 

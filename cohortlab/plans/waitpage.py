@@ -111,7 +111,9 @@ def daily_arm_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bid_eligible_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort orders that waited long enough for drivers to bid, with that wait."""
-    return ex.bid_eligible_orders(_orders_cohort(spark, data_dir, WAITPAGE_TEST), WAITPAGE_TEST)
+    a, o, d = _tables(spark, data_dir, "assignments", "order_snapshot", "order_detail")
+    waits = ex.cohort_with_orders(ex.arm_users(a, WAITPAGE_TEST), ex.order_facts(o, d, None, WAITPAGE_TEST))
+    return ex.bid_eligible_orders(waits, WAITPAGE_TEST)
 
 
 def bid_report(spark: SparkSession, data_dir: str) -> DataFrame:
