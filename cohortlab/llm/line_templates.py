@@ -11,20 +11,37 @@ from cohortlab.llm.common import run_folder, stored
 LEADING_TOKENS = 3
 #: Lines of fewer tokens match a template only as a whole.
 FLEXIBLE_TOKENS = 16
+#: A number, with its decimal and grouping marks.
+NUMBER = r"[0-9]+(?:[.,][0-9]+)*"
+#: Words that a template with open numbers must keep; they must also be more than half of its tokens.
+FIXED_WORDS = 3
+#: A token with letters and no digits, or four letters of a script that puts no blanks between words.
+WORD = (r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{4}"
+        r"|(?<!\S)[^\s0-9\p{L}]*+\p{L}[^\s0-9]*+(?!\S)")
 
 
-def _templates(line: Column, n: Column) -> list[Column]:
+def _tokens(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
+def _keeps_text(line: Column) -> Column:
+    """Whether a line says enough without its numbers. Rows of data do not: each is content of its own."""
+    words = F.regexp_count(line, F.lit(WORD))
+    return F.when(line.rlike("[0-9]"), (words >= FIXED_WORDS) & (2 * words > _tokens(line))).otherwise(True)
+
+
+def _templates(line: Column, n: Column, open_numbers: Column) -> list[Column]:
     """Hashes of up to three templates that a line of n tokens fits, else null.
 
-    The tree branches by token count and then by leading tokens; a token's part from its first digit on is
-    variable. At the leaf a line fits its own text and, when long enough, two templates that leave its first or
-    its second half open, so lines that differ in fields of one half still meet. Blank lines fit none.
+    The tree branches by token count and then by leading tokens; numbers are variable where ``open_numbers`` holds,
+    and ``line`` has them masked there. At the leaf a line fits its own text and, when long enough, two templates that
+    leave its first or its second half open, so lines that differ in fields of one half still meet. Lines that say too
+    little without their numbers fit their exact text alone, and blank lines fit none.
     """
     tokens = lambda count: F.call_function("substring_index", line, F.lit(" "), count)
     half, lead = F.shiftright(n, 1), tokens(F.lit(LEADING_TOKENS))
-    return [F.when(F.trim(line) != "", F.xxhash64(line)),
-            F.when(n >= FLEXIBLE_TOKENS, F.xxhash64(F.lit(1), n, lead, tokens(half))),
-            F.when(n >= FLEXIBLE_TOKENS, F.xxhash64(F.lit(2), n, lead, tokens(half - n)))]
+    part = lambda which, kept: F.when((n >= FLEXIBLE_TOKENS) & open_numbers & _keeps_text(kept), F.xxhash64(F.lit(which), n, lead, kept))
+    return [F.when(F.trim(line) != "", F.xxhash64(line)), part(1, tokens(half)), part(2, tokens(half - n))]
 
 
 def drop_recurring_lines(documents: DataFrame, folder: str) -> DataFrame:
@@ -38,11 +55,13 @@ def drop_recurring_lines(documents: DataFrame, folder: str) -> DataFrame:
     Returns all columns with the new text, and lines_dropped (an own column of that name is replaced). A null
     text stays null, and a document may be left with an empty text. Line hashes are kept in ``folder``.
     """
-    masked = F.regexp_replace("text", r"[0-9]\S*", "<*>")
-    split = documents.select("doc_id", F.split(masked, "\n").alias("parts")).select("doc_id", "parts", F.size("parts").alias("n_lines"))
-    n = F.length("line_text") - F.length(F.replace("line_text", F.lit(" "), F.lit(""))) + 1
-    hashed = stored(split.select("doc_id", "n_lines", F.posexplode_outer("parts").alias("line", "line_text")).withColumn("tokens", n)
-                    .select("doc_id", "line", "n_lines", F.array(*_templates(F.col("line_text"), F.col("tokens"))).alias("templates")), folder, "lines")
+    split = documents.select("doc_id", F.split("text", "\n").alias("parts")).select("doc_id", "parts", F.size("parts").alias("n_lines"))
+    line, open_numbers = F.col("line_text"), F.col("open_numbers")
+    hashed = stored(split.select("doc_id", "n_lines", F.posexplode_outer("parts").alias("line", "line_text"))
+                    .withColumn("open_numbers", _keeps_text(line))
+                    .withColumn("line_text", F.when(open_numbers, F.regexp_replace(line, NUMBER, "0")).otherwise(line))
+                    .withColumn("tokens", _tokens(line))
+                    .select("doc_id", "line", "n_lines", F.array(*_templates(line, F.col("tokens"), open_numbers)).alias("templates")), folder, "lines")
     lines = (hashed.select("doc_id", "line", (F.col("line") * F.lit(1 << 32) + F.col("n_lines")).alias("place"),
                            F.explode("templates").alias("template")).where("template IS NOT NULL"))
     recurring = (lines.groupBy("template").agg(F.min("place").alias("low"), F.max("place").alias("high"),

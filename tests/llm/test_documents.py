@@ -142,6 +142,20 @@ def test_recurring_lines_go_and_copies_stay(spark):
                    6: (None, 0), 7: ("", 0), 8: ("\n\n", 0)}
 
 
+def without_recurring_lines(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = line_templates.drop_recurring_lines(docs, run_folder(spark, "t")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.doc_id)]
+
+
+def test_rows_of_data_are_no_templates(spark):
+    # made-up tables: all rows differ, though many only in their numbers
+    texts = ["intro\n2024-01-05,open,late\n17 23 42\n| 5 | Berlin | 8 |\n1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16",
+             "2024-01-06,open,late\n2024-02-07,shut,soon\n18 24 43\nother\nwords\n| 6 | Berlin | 9 |\n1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 17"]
+    assert without_recurring_lines(spark, texts) == texts
+    assert without_recurring_lines(spark, ["Read by 987 people so far\na", "b\nRead by 1,234 people so far\nc"]) == ["Read by 987 people so far\na", "b\nc"]
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     got = languages.document_languages(spark, os.path.join(data_root, "sf0.01"))
     truth = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "lang")
