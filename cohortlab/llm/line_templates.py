@@ -47,26 +47,31 @@ def _templates(line: Column, n: Column, open_numbers: Column) -> list[Column]:
 def drop_recurring_lines(documents: DataFrame, folder: str) -> DataFrame:
     """Remove lines whose template recurs across documents, but for the first document that holds it.
 
-    ``documents`` has doc_id (long, unique, not null) and text. A template recurs when documents hold it at different
-    places, a place being the line's number and the document's number of lines. Whole copies of a document
-    hold their lines at the same places, so they stay whole for near-duplicate removal to judge. The document
-    with the smallest doc_id keeps its lines, so no content leaves the corpus.
+    ``documents`` has doc_id (long, unique, not null) and text. A template recurs when documents hold it that differ in
+    their other lines, wherever it stands. Whole copies of a document, and those that differ in one line alone, do
+    not, so they stay whole for near-duplicate removal to judge. The document with the smallest doc_id keeps its
+    lines, so no content leaves the corpus.
 
     Returns all columns with the new text, and lines_dropped (an own column of that name is replaced). A null
     text stays null, and a document may be left with an empty text. Line hashes are kept in ``folder``.
     """
-    split = documents.select("doc_id", F.split("text", "\n").alias("parts")).select("doc_id", "parts", F.size("parts").alias("n_lines"))
+    bits = F.lit((1 << 60) - 1)
+    line_hash = lambda line: F.when(F.trim(line) == "", F.lit(0).cast("long")).otherwise(F.xxhash64(line).bitwiseAND(bits))
+    split = documents.select("doc_id", F.split("text", "\n").alias("parts")).select(
+        "doc_id", "parts", F.aggregate("parts", F.lit(0).cast("long"), lambda total, line: (total + line_hash(line)).bitwiseAND(bits)).alias("all_lines"))
     line, open_numbers = F.col("line_text"), F.col("open_numbers")
-    hashed = stored(split.select("doc_id", "n_lines", F.posexplode_outer("parts").alias("line", "line_text"))
+    hashed = stored(split.select("doc_id", "all_lines", F.posexplode_outer("parts").alias("line", "line_text"))
+                    .withColumn("other_lines", (F.col("all_lines") - line_hash(line)).bitwiseAND(bits))
                     .withColumn("open_numbers", _keeps_text(line))
                     .withColumn("line_text", F.when(open_numbers, F.regexp_replace(line, NUMBER, "0")).otherwise(line))
                     .withColumn("tokens", _tokens(line))
-                    .select("doc_id", "line", "n_lines", F.array(*_templates(line, F.col("tokens"), open_numbers)).alias("templates")), folder, "lines")
-    lines = (hashed.select("doc_id", "line", (F.col("line") * F.lit(1 << 32) + F.col("n_lines")).alias("place"),
-                           F.explode("templates").alias("template")).where("template IS NOT NULL"))
-    recurring = (lines.groupBy("template").agg(F.min("place").alias("low"), F.max("place").alias("high"),
-                                               F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-                 .where("low <> high AND first_doc <> last_doc").select("template", "first_doc"))
+                    .select("doc_id", "line", "all_lines", "other_lines", F.array(*_templates(line, F.col("tokens"), open_numbers)).alias("templates")),
+                    folder, "lines")
+    lines = hashed.select("doc_id", "line", "all_lines", "other_lines", F.explode("templates").alias("template")).where("template IS NOT NULL")
+    # a copy that holds a template twice has other lines for each, but all its lines are the same
+    differ = lambda column: F.min(column) != F.max(column)
+    recurring = (lines.groupBy("template").agg(F.min("doc_id").alias("first_doc"), differ("all_lines").alias("texts"), differ("other_lines").alias("others"))
+                 .where("texts AND others").select("template", "first_doc"))
     dropped = (lines.join(recurring, "template").where("doc_id > first_doc")
                .groupBy("doc_id").agg(F.collect_set("line").alias("_dropped")))
     kept = F.expr("filter(split(text, '\\n'), (line, i) -> NOT array_contains(_dropped, i))")

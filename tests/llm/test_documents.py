@@ -156,6 +156,13 @@ def test_rows_of_data_are_no_templates(spark):
     assert without_recurring_lines(spark, ["Read by 987 people so far\na", "b\nRead by 1,234 people so far\nc"]) == ["Read by 987 people so far\na", "b\nc"]
 
 
+def test_notices_at_the_same_place_go_and_copies_stay(spark):
+    pages = [f"The made-up header\n{body}\nThe made-up footer" for body in ("alpha", "beta", "gamma")]
+    assert without_recurring_lines(spark, pages) == [pages[0], "beta", "gamma"]
+    twice = "one line\nvisit 5 of our shops\nvisit 6 of our shops"
+    assert without_recurring_lines(spark, [twice, twice, "single line of text", "single line of text"]) == [twice, twice] + ["single line of text"] * 2
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     got = languages.document_languages(spark, os.path.join(data_root, "sf0.01"))
     truth = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "lang")
