@@ -9,8 +9,10 @@ from cohortlab.llm.common import run_folder, stored
 
 #: Leading tokens that a branch of the template tree fixes.
 LEADING_TOKENS = 3
-#: Lines of fewer tokens match a template only as a whole.
-FLEXIBLE_TOKENS = 16
+#: Lines of fewer tokens match a template only as a whole; from so many on, either half of a line may vary too.
+FLEXIBLE_TOKENS, HALVED_TOKENS = 8, 16
+#: Blanks that count as one space.
+BLANKS = r"[ \t\r\f\x0B]{2,}|[\t\r\f\x0B]"
 #: A number, with its decimal and grouping marks.
 NUMBER = r"[0-9]+(?:[.,][0-9]+)*"
 #: Words that a template with open numbers must keep; they must also be more than half of its tokens.
@@ -30,18 +32,33 @@ def _keeps_text(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), (words >= FIXED_WORDS) & (2 * words > _tokens(line))).otherwise(True)
 
 
-def _templates(line: Column, n: Column, open_numbers: Column) -> list[Column]:
-    """Hashes of up to three templates that a line of n tokens fits, else null.
+def _templates(line: Column, n: Column, open_numbers: Column) -> tuple[Column, list[Column]]:
+    """The branch of a line of n tokens, and hashes of up to five templates that it fits there, else null.
 
     The tree branches by token count and then by leading tokens; numbers are variable where ``open_numbers`` holds,
-    and ``line`` has them masked there. At the leaf a line fits its own text and, when long enough, two templates that
-    leave its first or its second half open, so lines that differ in fields of one half still meet. Lines that say too
-    little without their numbers fit their exact text alone, and blank lines fit none.
+    and ``line`` has them masked there. At the leaf a line fits its own text and, when long enough, templates that
+    leave every other token or one half open, so lines that differ in one field, or in half of them, still meet. Lines
+    that say too little without their numbers fit their exact text alone, and blank lines fit none.
     """
     tokens = lambda count: F.call_function("substring_index", line, F.lit(" "), count)
     half, lead = F.shiftright(n, 1), tokens(F.lit(LEADING_TOKENS))
-    part = lambda which, kept: F.when((n >= FLEXIBLE_TOKENS) & open_numbers & _keeps_text(kept), F.xxhash64(F.lit(which), n, lead, kept))
-    return [F.when(F.trim(line) != "", F.xxhash64(line)), part(1, tokens(half)), part(2, tokens(half - n))]
+    every_other = lambda which: F.trim(F.regexp_replace(line, "([^ ]++)(?: ([^ ]++))?", f"${which}"))
+
+    def part(which: int, least: int, kept: Column) -> Column:
+        return F.when((n >= least) & open_numbers, F.when(_keeps_text(kept), F.xxhash64(F.lit(which), n, lead, kept)))
+
+    whole = F.when(line != "", F.xxhash64(line))
+    branch = F.when((n >= FLEXIBLE_TOKENS) & open_numbers, F.xxhash64(n, lead)).otherwise(whole)
+    return branch, [whole, part(1, FLEXIBLE_TOKENS, every_other(1)), part(2, FLEXIBLE_TOKENS, every_other(2)),
+                    part(3, HALVED_TOKENS, tokens(half)), part(4, HALVED_TOKENS, tokens(half - n))]
+
+
+def _recurring(lines: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` in documents that differ in their other lines, with the first document of each."""
+    # a copy that holds a template twice has other lines for each, but all its lines are the same
+    differ = lambda column: F.min(column) != F.max(column)
+    return (lines.groupBy(key).agg(F.min("doc_id").alias("first_doc"), differ("all_lines").alias("texts"), differ("other_lines").alias("others"))
+            .where("texts AND others").select(key, "first_doc"))
 
 
 def drop_recurring_lines(documents: DataFrame, folder: str) -> DataFrame:
@@ -56,22 +73,24 @@ def drop_recurring_lines(documents: DataFrame, folder: str) -> DataFrame:
     text stays null, and a document may be left with an empty text. Line hashes are kept in ``folder``.
     """
     bits = F.lit((1 << 60) - 1)
-    line_hash = lambda line: F.when(F.trim(line) == "", F.lit(0).cast("long")).otherwise(F.xxhash64(line).bitwiseAND(bits))
-    split = documents.select("doc_id", F.split("text", "\n").alias("parts")).select(
-        "doc_id", "parts", F.aggregate("parts", F.lit(0).cast("long"), lambda total, line: (total + line_hash(line)).bitwiseAND(bits)).alias("all_lines"))
+    line_hash = lambda line: F.when(line == "", F.lit(0).cast("long")).otherwise(F.xxhash64(line).bitwiseAND(bits))
+    split = documents.select("doc_id", F.split(F.regexp_replace("text", BLANKS, " "), "\n").alias("parts")).select(
+        "doc_id", "parts", F.aggregate("parts", F.lit(0).cast("long"), lambda total, line: (total + line_hash(F.trim(line))).bitwiseAND(bits)).alias("all_lines"))
     line, open_numbers = F.col("line_text"), F.col("open_numbers")
+    branch, templates = _templates(line, F.col("tokens"), open_numbers)
     hashed = stored(split.select("doc_id", "all_lines", F.posexplode_outer("parts").alias("line", "line_text"))
+                    .withColumn("line_text", F.trim(line))
                     .withColumn("other_lines", (F.col("all_lines") - line_hash(line)).bitwiseAND(bits))
                     .withColumn("open_numbers", _keeps_text(line))
                     .withColumn("line_text", F.when(open_numbers, F.regexp_replace(line, NUMBER, "0")).otherwise(line))
                     .withColumn("tokens", _tokens(line))
-                    .select("doc_id", "line", "all_lines", "other_lines", F.array(*_templates(line, F.col("tokens"), open_numbers)).alias("templates")),
-                    folder, "lines")
-    lines = hashed.select("doc_id", "line", "all_lines", "other_lines", F.explode("templates").alias("template")).where("template IS NOT NULL")
-    # a copy that holds a template twice has other lines for each, but all its lines are the same
-    differ = lambda column: F.min(column) != F.max(column)
-    recurring = (lines.groupBy("template").agg(F.min("doc_id").alias("first_doc"), differ("all_lines").alias("texts"), differ("other_lines").alias("others"))
-                 .where("texts AND others").select("template", "first_doc"))
+                    .select("doc_id", "line", "all_lines", "other_lines", branch.alias("branch"), F.array(*templates).alias("templates"))
+                    .where("branch IS NOT NULL"), folder, "lines")
+    # lines that are alone in their branch, as most are, need no look at their templates
+    lines = stored(hashed.join(_recurring(hashed, "branch").select("branch"), "branch")
+                   .select("doc_id", "line", "all_lines", "other_lines", F.explode("templates").alias("template"))
+                   .where("template IS NOT NULL"), folder, "candidates")
+    recurring = _recurring(lines, "template")
     dropped = (lines.join(recurring, "template").where("doc_id > first_doc")
                .groupBy("doc_id").agg(F.collect_set("line").alias("_dropped")))
     kept = F.expr("filter(split(text, '\\n'), (line, i) -> NOT array_contains(_dropped, i))")

@@ -163,6 +163,14 @@ def test_notices_at_the_same_place_go_and_copies_stay(spark):
     assert without_recurring_lines(spark, [twice, twice, "single line of text", "single line of text"]) == [twice, twice] + ["single line of text"] * 2
 
 
+def test_lines_meet_despite_one_word_or_their_blanks(spark):
+    share = "Share this article about {} with your friends today"
+    assert without_recurring_lines(spark, [share.format("gardening") + "\na", "b\n" + share.format("cooking")])[1] == "b"
+    long = "we thank all of our {} readers for the many kind letters that they sent to us {} year"
+    assert without_recurring_lines(spark, [long.format("new", "this") + "\na", "b\n" + long.format("old", "last")])[1] == "b"
+    assert without_recurring_lines(spark, ["made up  notice\na", "b\nmade\tup notice \r"])[1] == "b"
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     got = languages.document_languages(spark, os.path.join(data_root, "sf0.01"))
     truth = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "lang")
