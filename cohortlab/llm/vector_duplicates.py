@@ -20,8 +20,10 @@ SHARD_VECTORS, TASK_VECTORS = 2_000, 4_000
 CANDIDATES, DEGREE, PRUNE = 32, 12, 1.2
 #: The search goes on from nodes this far below the least similarity.
 SEARCH_SLACK = 0.04
-#: Vectors whose links are counted by brute force to measure recall, and the least share that must be found.
-AUDITED_VECTORS, LEAST_RECALL = 200, 0.98
+#: Vectors with and without found links whose links are counted by brute force, and the least share that must be found.
+AUDITED_LINKED, AUDITED_ALONE, LEAST_RECALL = 300, 100, 0.98
+#: Made-up pairs at the least similarity that tell how far shards must overlap, and the share that may have none in common.
+TRIAL_PAIRS, LOST_PAIRS = 20_000, 0.0005
 
 
 def pruned_graph(x: np.ndarray) -> np.ndarray:
@@ -89,8 +91,30 @@ def _unit(column) -> np.ndarray:
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
-def _search(classes: DataFrame, centres: np.ndarray, overlap: int, least: float, folder: str) -> DataFrame:
-    """Links of every class: vec_id, found (linked rows of other classes) and linked (some of their ids)."""
+def first_overlap(x: np.ndarray, centres: np.ndarray, least: float) -> int:
+    """How many shards each vector must join so that nearly all pairs with a cosine of ``least`` share one.
+
+    Real pairs may be too rare to show it, so unit vectors are paired with others in random directions from them.
+    """
+    random = np.random.default_rng(7)
+    lost_at = np.zeros(len(centres) + 1, np.int64)
+    for _ in range(0, TRIAL_PAIRS, 1000):
+        a = x[random.integers(0, len(x), 1000)]
+        aside = random.normal(size=a.shape)
+        aside -= (aside * a).sum(1, keepdims=True) * a
+        aside /= np.maximum(np.sqrt((aside * aside).sum(1, keepdims=True)), 1e-12)
+        b = least * a + np.sqrt(max(0, 1 - least * least)) * aside
+        ranks = [squared_distances(v, centres).argsort(1).argsort(1) for v in (a, b)]
+        needed = np.maximum(*ranks).min(1) + 1
+        lost_at += (needed[:, None] > np.arange(len(centres) + 1)).sum(0)
+    return max(min(3, len(centres)), int((lost_at <= LOST_PAIRS * TRIAL_PAIRS).argmax()))
+
+
+def _search(classes: DataFrame, centres: np.ndarray, overlap: int, least: float, folder: str, exact: bool = False) -> DataFrame:
+    """Links of every class: vec_id, found (linked rows of other classes) and linked (some of their ids).
+
+    With ``exact``, all vectors of a task are compared instead of searching its graph.
+    """
     shared = classes.sparkSession.sparkContext.broadcast(centres)
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +151,10 @@ def _search(classes: DataFrame, centres: np.ndarray, overlap: int, least: float,
         medoid = int((x @ x.mean(0)).argmax())
         copies, block, shards = batch["copies"].to_numpy(), batch["block"].to_numpy(), np.array(batch["shards"].tolist())
         shard, task_i, task_j = batch["shard"].iloc[0], batch["task_i"].iloc[0], batch["task_j"].iloc[0]
-        links = [linked_from(k, x, edges, first, medoid, least) for k in range(len(ids))]
+        if exact:
+            links = [found[found != k] for k in range(len(ids)) for found in [np.flatnonzero(x @ x[k] >= least)]]
+        else:
+            links = [linked_from(k, x, edges, first, medoid, least) for k in range(len(ids))]
         counts = np.zeros(len(ids), np.int64)
         for k, found in enumerate(links):
             # two vectors can meet in several tasks; the first shard that holds both counts them, once
@@ -147,7 +174,8 @@ def _search(classes: DataFrame, centres: np.ndarray, overlap: int, least: float,
                 stack.extend(new.tolist())
         return pd.DataFrame({"vec_id": ids, "found": counts, "linked": ids[root]})
 
-    return stored(tasks.join(edges, "vec_id", "left").groupBy(*key).applyInPandas(search, "vec_id long, found long, linked long"),
+    with_edges = tasks.withColumn("neighbours", F.lit(None).cast("array<long>")) if exact else tasks.join(edges, "vec_id", "left")
+    return stored(with_edges.groupBy(*key).applyInPandas(search, "vec_id long, found long, linked long"),
                   folder, f"links-{overlap}")
 
 
@@ -175,8 +203,8 @@ def near_duplicate_vectors(table: DataFrame, folder: str, least: float = 0.98) -
     ``table`` has vec_id (long, unique, not null), label and embedding; other columns are ignored. Equal vectors of a label are one class. Each
     class joins the shards of its nearest cluster centres; every shard builds a pruned neighbour graph, the
     lists of a vector from all its shards are united, and a range search from each vector over its shards
-    finds its links, each confirmed on the vectors themselves. Recall is measured on a bounded set against
-    brute force; if it is too low, shards overlap more, up to where every shard holds all.
+    finds its links, each confirmed on the vectors themselves. Recall is measured on a bounded set, mostly of
+    linked vectors, against brute force; if it is too low, shards overlap more, and at last all vectors of a label are compared.
 
     Returns vec_id, n_links (other vectors linked directly), component_id (smallest vec_id reachable by links,
     itself included) and kept (vec_id = component_id). A null label or unusable vector links with nothing.
@@ -191,19 +219,20 @@ def near_duplicate_vectors(table: DataFrame, folder: str, least: float = 0.98) -
         return alone
     sample = sample_matrix(classes, "vec_id")
     centres = cluster_centres(_unit(sample), min(-(-largest // SHARD_VECTORS), len(sample)))
-    # classes with links are rare, so a random choice alone would show little
-    overlap = min(3, len(centres))
+    overlap, exact = first_overlap(_unit(sample), centres, least), False
     while True:
-        links = _search(classes, centres, overlap, least, folder)
+        links = _search(classes, centres[:1], 1, least, f"{folder}/exact", True) if exact else _search(classes, centres, overlap, least, folder)
         found = links.groupBy("vec_id").agg(F.sum("found").alias("found"))
-        if overlap == len(centres):
+        if exact:
             break
-        audited = classes.orderBy(F.xxhash64(F.lit("audit"), "vec_id"), "vec_id").limit(AUDITED_VECTORS)
+        # vectors with links are rare, so a random choice alone would show little
+        drawn = lambda which, n: found.where(which).orderBy(F.xxhash64(F.lit("audit"), "vec_id"), "vec_id").limit(n).select("vec_id")
+        audited = classes.join(drawn("found > 0", AUDITED_LINKED).union(drawn("found = 0", AUDITED_ALONE)), "vec_id")
         true, hit = (brute_force_links(classes, audited, least).join(found, "vec_id")
                      .agg(F.sum("truth"), F.sum(F.least("truth", "found"))).first())
         if not true or hit >= LEAST_RECALL * true:
             break
-        overlap = min(2 * overlap, len(centres))
+        exact, overlap = overlap == len(centres), min(2 * overlap, len(centres))
     groups = connected_components(links.select(F.col("vec_id").alias("a"), F.col("linked").alias("b")), f"{folder}/groups")
     judged = (classes.join(found, "vec_id").join(groups, F.col("vec_id") == F.col("node"), "left")
               .select(*same, (F.col("found") + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")))

@@ -5,6 +5,7 @@ import os
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.llm import chat, nearest, url_rules, vector_duplicates
 from cohortlab.llm.common import run_folder
@@ -50,6 +51,27 @@ def test_vector_links_equal_brute_force(spark, vectors, monkeypatch, task_vector
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == want
 
 
+def test_links_that_a_single_shard_loses_are_noticed(spark, vectors, monkeypatch):
+    search = vector_duplicates._search
+
+    def losing(*args):
+        links = search(*args)
+        return links if len(args) == 6 else links.select("vec_id", F.lit(0).cast("long").alias("found"), F.col("vec_id").alias("linked"))
+
+    table = spark.createDataFrame(vectors, VECTORS)
+    want = sorted(vector_duplicates.near_duplicate_vectors(table, run_folder(spark, "t")).collect())
+    monkeypatch.setattr(vector_duplicates, "_search", losing)
+    assert sorted(vector_duplicates.near_duplicate_vectors(table, run_folder(spark, "t")).collect()) == want
+
+
+def test_exact_search_equals_brute_force(spark, vectors):
+    table = spark.createDataFrame([(k, "a", 1, v) for k, v, _ in vectors[:100]], "vec_id long, label string, copies long, embedding array<double>")
+    x = np.array([v for _, v, _ in vectors[:100]], float)
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    links = vector_duplicates._search(table, x[:1], 1, 0.98, run_folder(spark, "t"), exact=True)
+    assert {r.vec_id: r.found for r in links.collect()} == dict(enumerate(((x @ x.T >= 0.98).sum(1) - 1).tolist()))
+
+
 def test_url_verdicts_equal_sql(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     con = duckdb.connect()
