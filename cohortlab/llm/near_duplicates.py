@@ -28,8 +28,8 @@ TASK_DOCUMENTS = 1000
 _BUCKET_BITS = REGISTERS.bit_length() - 1
 _rng = np.random.default_rng(20240229)
 _FACTORS = _rng.integers(1, 2**63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
-#: For each register, the order in which an empty one looks for a filled one to copy.
-_LOAN_ORDER = np.array([_rng.permutation(REGISTERS) for _ in range(REGISTERS)])
+#: For each register, the order in which it looks for a filled bucket: its own first, then others to copy.
+_LOAN_ORDER = np.array([np.append(k, order[order != k]) for k in range(REGISTERS) for order in [_rng.permutation(REGISTERS)]])
 
 
 def _mix(h: np.ndarray) -> np.ndarray:

@@ -73,6 +73,11 @@ def test_sketch_estimates_similarity():
     assert abs(estimate[0] - 0.9) < 0.12
 
 
+def test_full_sketches_use_every_bucket():
+    registers = near_duplicates.sketch(np.unique(np.random.default_rng(2).integers(0, 2**64, 5000, np.uint64)))
+    assert len(set(registers.tolist())) > 0.95 * near_duplicates.REGISTERS
+
+
 def test_token_files_give_back_the_tokenizers_ids(spark, rows):
     path = tokens.tokenizer_path()
     exact = Tokenizer.from_file(path)
