@@ -34,36 +34,50 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 POISSON = "poisson"
 
 
+def _moments(eta: np.ndarray, ysum: np.ndarray, weight: np.ndarray, family: str) -> tuple[np.ndarray, np.ndarray]:
+    """Expected sums and working weights at a linear predictor."""
+    if family == BINOMIAL:
+        p = 1.0 / (1.0 + np.exp(-np.maximum(eta, -700.0)))
+        return weight * p, weight * p * (1.0 - p)
+    mu = np.exp(np.minimum(eta, 700.0))
+    return mu, mu
+
+
+def group_modes(eta0: np.ndarray, g: np.ndarray, ngroups: int, ysum: np.ndarray, weight: np.ndarray, sigma: float,
+                family: str) -> np.ndarray:
+    """Most probable standardised intercept u of each group, where ``sigma sum(y - mu) = u``.
+
+    The left side falls as u rises, so 0 and the difference there bound the root. Where a Newton step leaves the bounds
+    or the last one gained too little, the bounds are halved instead, which ends at the root from any start.
+    """
+    def slope(u: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        mean, w = _moments(eta0 + sigma * u[g], ysum, weight, family)
+        return sigma * np.bincount(g, ysum - mean, ngroups) - u, 1.0 + sigma * sigma * np.bincount(g, w, ngroups)
+
+    u = np.zeros(ngroups)
+    rise, curve = slope(u)
+    low, high, slow = np.minimum(rise, 0.0), np.maximum(rise, 0.0), np.zeros(ngroups, bool)
+    while True:
+        step = u + rise / curve
+        step = np.where((step >= low) & (step <= high) & ~slow, step, (low + high) / 2)
+        moved = np.abs(step - u) > 1e-12 * np.maximum(1.0, np.abs(u))
+        u = step
+        if not (moved & (high > low)).any():
+            return u
+        before, (rise, curve) = rise, slope(u)
+        slow = np.abs(rise) > np.abs(before) / 2
+        low, high = np.where(rise >= 0, u, low), np.where(rise <= 0, u, high)
+
+
 def _group_deviance(x: np.ndarray, g: np.ndarray, ngroups: int, ysum: np.ndarray, weight: np.ndarray,
                     log_offset: np.ndarray, beta: np.ndarray, sigma: float, family: str) -> float:
     eta0 = x @ beta + log_offset
-    u = np.zeros(ngroups)
-    s2 = sigma * sigma
-    for _ in range(100):
-        eta = eta0 + sigma * u[g]
-        if family == BINOMIAL:
-            p = 1.0 / (1.0 + np.exp(-eta))
-            resid, w = ysum - weight * p, weight * p * (1.0 - p)
-        else:
-            mu = np.exp(np.minimum(eta, 700.0))
-            resid, w = ysum - mu, mu
-        grad = np.bincount(g, resid, ngroups)
-        info = np.bincount(g, w, ngroups)
-        step = (sigma * grad - u) / (1.0 + s2 * info)
-        u = u + step
-        if np.max(np.abs(step), initial=0.0) < 1e-12:
-            break
+    u = group_modes(eta0, g, ngroups, ysum, weight, sigma, family)
     eta = eta0 + sigma * u[g]
-    if family == BINOMIAL:
-        ll = ysum * eta - weight * np.logaddexp(0.0, eta)
-        p = 1.0 / (1.0 + np.exp(-eta))
-        w = weight * p * (1.0 - p)
-    else:
-        mu = np.exp(np.minimum(eta, 700.0))
-        ll = ysum * eta - mu
-        w = mu
+    mean, w = _moments(eta, ysum, weight, family)
+    ll = ysum * eta - (weight * np.logaddexp(0.0, eta) if family == BINOMIAL else mean)
     info = np.bincount(g, w, ngroups)
-    return float(-2.0 * ll.sum() + (u * u).sum() + np.log1p(s2 * info).sum())
+    return float(-2.0 * ll.sum() + (u * u).sum() + np.log1p(sigma * sigma * info).sum())
 
 
 def _evaluator(points: np.ndarray, xcols: list[str], family: str):
@@ -119,6 +133,24 @@ def deviances(data: GlmmData, points: np.ndarray) -> np.ndarray:
     return np.array([got[k] for k in range(len(points))])
 
 
+def group_intercepts(data: GlmmData, theta: np.ndarray) -> DataFrame:
+    """Most probable random intercept of every group at ``theta = (beta..., sigma)``: (_g, intercept), on the link's scale."""
+    xcols, family, beta, sigma = data.xcols, data.family, np.asarray(theta[:-1], float), abs(float(theta[-1]))
+
+    def run(batches):
+        frames = [batch for batch in batches if len(batch)]
+        if frames:
+            rows = pd.concat(frames, ignore_index=True)
+            g, groups = pd.factorize(rows["_g"])
+            offset = np.log(rows["_exposure"].to_numpy(float)) if family == POISSON else 0.0
+            u = group_modes(rows[xcols].to_numpy(float) @ beta + offset, g, len(groups), rows["_ysum"].to_numpy(float),
+                            rows["_n"].to_numpy(float), sigma, family)
+            yield pd.DataFrame({"_g": groups, "intercept": sigma * u})
+
+    group_type = data.collapsed.schema["_g"].dataType.simpleString()
+    return data.collapsed.mapInPandas(run, f"_g {group_type}, intercept double")
+
+
 def _stencil(theta: np.ndarray, h: np.ndarray, free: list[int]) -> list[np.ndarray]:
     pts = [theta.copy()]
     for i in free:

@@ -53,28 +53,59 @@ def _glmm_table(spark: SparkSession, names, beta, se, sigma, group_term, n_used,
     return tbl
 
 
-def new_customer_glmm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic mixed model of being a new customer on sex, age and area income, random area intercept."""
-    c = recode(read_table(spark, data_dir, "customers")).select(
-        "csduid", "new_customer", "sex_male", "age_shifted", "hhld_median_inc").dropna()
-    std, means, scales = _standardise(c, NEW_CUSTOMER_TERMS)
+def used_customers(customers: DataFrame) -> DataFrame:
+    """Recoded customers without a NULL in any column of the new-customer model."""
+    return recode(customers).select("cust_id", "csduid", "new_customer", *NEW_CUSTOMER_TERMS).dropna(
+        subset=["csduid", "new_customer", *NEW_CUSTOMER_TERMS])
+
+
+def _fit_new_customers(used: DataFrame):
+    """Fit on standardised predictors; the caller unpersists the returned data's collapsed rows."""
+    std, means, scales = _standardise(used, NEW_CUSTOMER_TERMS)
     data = glmm.prepare(std, "csduid", NEW_CUSTOMER_TERMS, "new_customer", glmm.BINOMIAL)
-    try:
-        rate = std.agg(F.avg("new_customer")).first()[0]
-        rate = min(max(rate, 1e-6), 1 - 1e-6)
-        start = np.zeros(len(NEW_CUSTOMER_TERMS) + 1)
-        start[0] = math.log(rate / (1 - rate))
-        fitted, state = glmm.fit(data, start, 0.5)
-    finally:
-        data.collapsed.unpersist()
+    rate = min(max(std.agg(F.avg("new_customer")).first()[0], 1e-6), 1 - 1e-6)
+    start = np.zeros(len(NEW_CUSTOMER_TERMS) + 1)
+    start[0] = math.log(rate / (1 - rate))
+    fitted, state = glmm.fit(data, start, 0.5)
     cov = 2.0 * np.linalg.pinv(state.hessian)[:-1, :-1]
     beta, cov = _unstandardise(fitted.beta, cov, means, scales)
-    se = np.sqrt(np.maximum(np.diag(cov), 0.0))
-    out = _glmm_table(spark, ["(Intercept)"] + NEW_CUSTOMER_TERMS, beta, se, fitted.sigma, "sd_csduid",
+    return data, fitted, beta, np.sqrt(np.maximum(np.diag(cov), 0.0))
+
+
+def new_customer_fit(customers: DataFrame) -> DataFrame:
+    """The model of ``new_customer_glmm`` for any customer table."""
+    data, fitted, beta, se = _fit_new_customers(used_customers(customers))
+    data.collapsed.unpersist()
+    out = _glmm_table(customers.sparkSession, ["(Intercept)"] + NEW_CUSTOMER_TERMS, beta, se, fitted.sigma, "sd_csduid",
                       fitted.n_used, fitted.converged)
     return out.select("term", "estimate", "std_error", "z_value", "p_value", "n_used", "converged")
 
 
+def new_customer_glmm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic mixed model of being a new customer on sex, age and area income, random area intercept."""
+    return new_customer_fit(read_table(spark, data_dir, "customers"))
+
+
+def new_line_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every old-line customer's chance of being a new-line customer: cust_id, csduid and probability.
+
+    The chance adds the area's most probable intercept to the model's estimates; the areas' intercepts are found where
+    their rows lie and joined back to the customers. Without a finite optimum of the model every probability is NULL.
+    """
+    used = used_customers(read_table(spark, data_dir, "customers"))
+    old = used.where("new_customer = 0")
+    if used.select("new_customer").distinct().count() < 2:
+        return old.select("cust_id", "csduid", F.lit(None).cast("double").alias("probability"))
+    data, fitted, beta, _ = _fit_new_customers(used)
+    data.collapsed.unpersist()  # the plan below collapses the rows once more when it runs
+    areas = glmm.group_intercepts(data, np.append(fitted.beta, fitted.sigma))
+    linear = F.lit(float(beta[0])) + F.col("intercept")
+    for name, estimate in zip(NEW_CUSTOMER_TERMS, beta[1:]):
+        linear = linear + F.col(name) * F.lit(float(estimate))
+    probability = 1 / (1 + F.exp(-linear)) if fitted.converged else F.lit(None).cast("double")
+    return old.join(areas, old["csduid"] == areas["_g"]).select("cust_id", "csduid", probability.alias("probability"))
+
+
 def _flag_rows(spark: SparkSession, data_dir: str):
     s = read_table(spark, data_dir, "sleep_sessions")
     c = read_table(spark, data_dir, "customers").select("cust_id", "skin_tone", "csduid")
