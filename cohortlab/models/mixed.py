@@ -9,8 +9,8 @@ ratios ``g1`` (block) and ``g2`` (cell) relative to the residual variance:
     REML = sum_c ln d_c + sum_b ln(1 + g1 m_b) + ln det M_xx + (N - p)(1 + ln(2 pi sigma2))
 
 A single random intercept is the case of one cell per group and ``g1 = 0``; its terms then
-depend on a group only through its size, so Spark pre-sums ``s s'`` per group size and the
-search over ``g2`` needs no further pass over the data.
+depend on a group only through its size, so Spark pre-sums ``s s'`` and the cross-products within
+groups per group size, and the search over ``g2`` needs no further pass over the data.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ from dataclasses import dataclass
 import numpy as np
 
 
+#: Logarithms above this have no double exponential; a search that gets here has no finite optimum.
+MAX_LOG = 690.0
+
+
 @dataclass
 class MixedFit:
     beta: np.ndarray
@@ -42,14 +46,19 @@ def _solve(m: np.ndarray, p: int):
     return beta, inv, r2, logdet
 
 
-def reml_by_group_size(zz: np.ndarray, sizes: np.ndarray, counts: np.ndarray, outer: np.ndarray,
+def reml_by_group_size(within: np.ndarray, sizes: np.ndarray, counts: np.ndarray, outer: np.ndarray,
                        n: int) -> MixedFit:
-    """One random intercept. ``outer[k]`` is the sum of ``s_g s_g'`` over the ``counts[k]`` groups of size ``sizes[k]``."""
-    p = zz.shape[0] - 1
+    """One random intercept. ``within`` sums the cross-products of the rows' deviations from their group's means, and
+    ``outer[k]`` is the sum of ``s_g s_g'`` over the ``counts[k]`` groups of size ``sizes[k]``.
+
+    Kept apart, both parts stay exact however much larger one is: ``M = within + sum_k outer_k / (n_k (1 + n_k g))``.
+    The search runs over the log-odds of the groups' share of the variance, ``ln g``, and its range grows for as long as
+    the criterion still falls at the upper end, so no ratio is out of reach.
+    """
+    p = within.shape[0] - 1
 
     def parts(g: float):
-        w = g / (1.0 + sizes * g)
-        m = zz - np.tensordot(w, outer, axes=1)
+        m = within + np.tensordot(1.0 / (sizes * (1.0 + sizes * g)), outer, axes=1)
         solved = _solve(m, p)
         if solved is None or solved[2] <= 0:
             return None
@@ -62,21 +71,21 @@ def reml_by_group_size(zz: np.ndarray, sizes: np.ndarray, counts: np.ndarray, ou
         r = parts(math.exp(log_g))
         return r[0] if r else math.inf
 
-    lo, hi = golden_bracket_minimise(crit, -25.0, 12.0)
+    high = 12.0
+    while high < MAX_LOG and crit(high) < crit(high - 0.5):
+        high += 12.0
+    lo, hi = golden_bracket_minimise(crit, -25.0, high, points=int(2 * (high + 25)))
     g = math.exp((lo + hi) / 2)
-    at_zero = parts(0.0)
-    best = parts(g)
-    converged = best is not None
+    at_zero, best = parts(0.0), parts(g)
     if at_zero and (best is None or at_zero[0] <= best[0]):
         best, g = at_zero, 0.0
-        converged = True
     crit_val, beta, inv, sigma2 = best
-    return MixedFit(beta, np.sqrt(np.diag(inv) * sigma2), sigma2, (g,), crit_val, converged)
+    return MixedFit(beta, np.sqrt(np.diag(inv) * sigma2), sigma2, (g,), crit_val, high < MAX_LOG)
 
 
-def golden_bracket_minimise(f, lo: float, hi: float, steps: int = 120):
+def golden_bracket_minimise(f, lo: float, hi: float, steps: int = 120, points: int = 60):
     """Golden-section search after a coarse grid, for a criterion of one variable."""
-    grid = np.linspace(lo, hi, 60)
+    grid = np.linspace(lo, hi, points)
     vals = [f(x) for x in grid]
     i = int(np.argmin(vals))
     a, b = grid[max(i - 1, 0)], grid[min(i + 1, len(grid) - 1)]

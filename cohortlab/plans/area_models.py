@@ -45,21 +45,20 @@ def random_intercept_lmm(rows: DataFrame, y: str, xs: list[str], group: str):
     z = data.select("_g", F.lit(1.0).alias("_one"), *xs, ((F.col("_y") - mean) / scale).alias("_yc"))
     k = len(cols)
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    zz_row = z.agg(*[F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"p{i}_{j}") for i, j in pairs]).first()
-    sums = z.groupBy("_g").agg(F.count(F.lit(1)).alias("size"), *[F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)])
+    # deviations from group means are summed by a stable one-pass aggregate, never as a difference of large sums
+    sums = z.groupBy("_g").agg(F.count(F.lit(1)).alias("size"), *[F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)],
+                               *[F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}") for i, j in pairs])
     by_size = sums.groupBy("size").agg(
         F.count(F.lit(1)).alias("groups"),
-        *[F.sum(F.col(f"s{i}") * F.col(f"s{j}")).alias(f"o{i}_{j}") for i, j in pairs]).collect()
-    zz = np.zeros((k, k))
-    for i, j in pairs:
-        zz[i, j] = zz[j, i] = zz_row[f"p{i}_{j}"]
+        *[F.sum(F.col(f"s{i}") * F.col(f"s{j}")).alias(f"o{i}_{j}") for i, j in pairs],
+        *[F.sum(F.col(f"c{i}_{j}") * F.col("size")).alias(f"w{i}_{j}") for i, j in pairs]).collect()
     sizes = np.array([r["size"] for r in by_size], float)
     counts = np.array([r["groups"] for r in by_size], float)
-    outer = np.zeros((len(by_size), k, k))
-    for t, r in enumerate(by_size):
-        for i, j in pairs:
-            outer[t, i, j] = outer[t, j, i] = r[f"o{i}_{j}"]
-    fit = reml_by_group_size(zz, sizes, counts, outer, n)
+    within, outer = np.zeros((k, k)), np.zeros((len(by_size), k, k))
+    for i, j in pairs:
+        within[i, j] = within[j, i] = math.fsum(r[f"w{i}_{j}"] for r in by_size)
+        outer[:, i, j] = outer[:, j, i] = [r[f"o{i}_{j}"] for r in by_size]
+    fit = reml_by_group_size(within, sizes, counts, outer, n)
     return fit, n, groups, False, mean, scale
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cohortlab.models.mixed import reml_by_group_size
+from cohortlab.plans.area_models import random_intercept_lmm
 from cohortlab.models.blocks import (additive_coefficients, cell_patterns, reml_nested_patterns, solve_additive,
                                      within_block_sums)
 from cohortlab.plans.field_trial import Trial, model_fits, variance_components
@@ -170,7 +171,8 @@ def test_random_intercept_reml_matches_dense_fit():
     sizes = np.unique(sizes_per_group)
     outer = np.array([sum(np.outer(s, s) for s, k in zip(sums, sizes_per_group) if k == n) for n in sizes])
     counts = np.array([(sizes_per_group == n).sum() for n in sizes], float)
-    fit = reml_by_group_size(Z.T @ Z, sizes.astype(float), counts, outer, len(y))
+    centred = Z - (sums / sizes_per_group[:, None])[g_of]
+    fit = reml_by_group_size(centred.T @ centred, sizes.astype(float), counts, outer, len(y))
 
     def dense(lam):
         V = np.eye(len(y)) + lam * (g_of[:, None] == g_of[None, :])
@@ -186,6 +188,25 @@ def test_random_intercept_reml_matches_dense_fit():
     assert all(dense(fit.ratios[0] * f)[0] >= crit - 1e-9 for f in (0.9, 1.1))
 
 
+@pytest.mark.parametrize("within", [20_000.0, 100.0, 10.0, 1.0, 0.001])
+def test_random_intercept_finds_any_variance_ratio(spark, within):
+    rng = np.random.default_rng(8)
+    level = np.repeat(70_000 + rng.normal(size=200) * 20_000, 10)  # made-up incomes of 200 areas
+    noise = rng.normal(size=2000) * within
+    rows = spark.createDataFrame([(k // 10, float(k % 2), float(v)) for k, v in enumerate(level + noise)], "area int, x double, y double")
+    fit, n, groups, degenerate, _, scale = random_intercept_lmm(rows, "y", ["x"], "area")
+    assert (n, groups, degenerate, fit.converged) == (2000, 200, False, True)
+    # in a balanced design with x balanced in every group, REML equals the variance analysis
+    cells = (level + noise).reshape(200, 5, 2)
+    slope = (cells[:, :, 1] - cells[:, :, 0]).mean()
+    left = cells - slope * np.array([0, 1])
+    mean_square = ((left - left.mean((1, 2), keepdims=True)) ** 2).sum() / (2000 - 200 - 1)
+    between = left.mean((1, 2)).var(ddof=1) - mean_square / 10
+    sigma = np.sqrt(fit.sigma2) * scale
+    assert sigma == pytest.approx(np.sqrt(mean_square), rel=1e-4)
+    assert sigma * np.sqrt(fit.ratios[0]) == pytest.approx(np.sqrt(between), rel=1e-4)
+
+
 @pytest.mark.parametrize("design", [DESIGN, _unbalanced(11)], ids=["balanced", "unbalanced"])
 def test_nested_reml_on_spark_matches_driver_fit(spark, tmp_path, design):
     from cohortlab.plans import field_trial
