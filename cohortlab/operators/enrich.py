@@ -50,13 +50,16 @@ def skin_tone(emoji: str | Column) -> Column:
 
 
 def age_years(birth_date: str | Column, as_of: str | _dt.date) -> Column:
-    """Age in years on ``as_of``: calendar months between the days over 12, to one decimal.
-
-    Part months count by day, as ``months_between`` measures them.
-    """
+    """Completed years on ``as_of``, a birthday on that day included; NULL for a later birth."""
     day = as_of if isinstance(as_of, _dt.date) else _dt.date.fromisoformat(as_of)
     born = F.col(birth_date) if isinstance(birth_date, str) else birth_date
-    return F.round(F.months_between(F.lit(day), born, roundOff=False) / 12.0, 1)
+    birthday_ahead = F.month(born) * 100 + F.day(born) > day.month * 100 + day.day
+    return F.when(born <= F.lit(day), day.year - F.year(born) - birthday_ahead.cast("int")).cast("double")
+
+
+def postcode_key(postcode: str | Column) -> Column:
+    """A postcode as it compares: without spaces and in one case."""
+    return F.replace(F.upper(postcode), F.lit(" "), F.lit(""))
 
 
 def enrich_customers(raw: DataFrame, devices: DataFrame, postcodes: DataFrame, census: DataFrame,
@@ -65,12 +68,13 @@ def enrich_customers(raw: DataFrame, devices: DataFrame, postcodes: DataFrame, c
 
     ``raw``: cust_id, sex, dev_id, postcode, birth_date, emoji. ``devices``: dev_id, device_name,
     line, released. ``postcodes``: postcode, csduid. ``census``: csduid, hhld_median_inc, population.
-    Every raw row is kept, repeats included.
+    Every raw row is kept, repeats included. Postcodes match regardless of spaces and case; one listed with several
+    areas belongs to the smallest csduid.
     """
     dev = one_per_key(devices, "dev_id", ["device_name", "line", "released"])
-    area = one_per_key(postcodes, "postcode", ["csduid"])
+    area = one_per_key(postcodes.withColumn("postcode", postcode_key("postcode")), "postcode", ["csduid"])
     facts = one_per_key(census, "csduid", ["hhld_median_inc", "population"])
-    joined = (raw.join(dev, "dev_id", "left")
+    joined = (raw.withColumn("postcode", postcode_key("postcode")).join(dev, "dev_id", "left")
               .join(area, "postcode", "left")
               .join(facts, "csduid", "left"))
     return joined.select(

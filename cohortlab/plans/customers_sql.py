@@ -105,3 +105,15 @@ SELECT q.measure, CAST(q.new_customer AS INT) AS new_customer, CAST(q.n AS BIGIN
 FROM q JOIN v ON q.measure = v.measure AND q.new_customer = v.new_customer
 GROUP BY q.measure, q.new_customer, q.n, q.q1, q.median, q.q3
 """
+
+ENRICH_CUSTOMERS_SQL = """
+WITH place AS (SELECT upper(replace(postcode, ' ', '')) AS code, min(csduid) AS csduid FROM postcodes GROUP BY 1)
+SELECT s.cust_id, s.sex, s.dev_id, d.device_name, d.line, d.released, p.csduid, a.hhld_median_inc, a.population,
+  CASE WHEN s.birth_date <= DATE '2026-03-31' THEN CAST(date_sub('year', s.birth_date, DATE '2026-03-31') AS DOUBLE) END AS age,
+  CASE regexp_extract(s.emoji, '[\U0001F3FB-\U0001F3FF]') WHEN '\U0001F3FB' THEN 'light' WHEN '\U0001F3FC' THEN 'medium_light'
+    WHEN '\U0001F3FD' THEN 'medium' WHEN '\U0001F3FE' THEN 'medium_dark' WHEN '\U0001F3FF' THEN 'dark' WHEN '' THEN 'default' END AS skin_tone
+FROM signups s
+LEFT JOIN (SELECT DISTINCT * FROM devices) d ON d.dev_id = s.dev_id
+LEFT JOIN place p ON p.code = upper(replace(s.postcode, ' ', ''))
+LEFT JOIN (SELECT DISTINCT * FROM areas) a ON a.csduid = p.csduid
+"""
