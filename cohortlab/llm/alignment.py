@@ -12,7 +12,7 @@ import heapq
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, groupby
+from itertools import chain, compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -30,10 +30,10 @@ BYTE_MODEL_FILE = "byte_bpe_50k.json"
 #: Both tokenizers start a new token at a space between another character and no white space.
 SHARED_BORDERS = f"(?<=[^ {MARKER}])(?= \\S)"
 #: Buckets that a run's pairs are dealt into, links that fill a run, and runs that are merged at a time.
-BUCKETS, RUN_LINKS, MERGED_RUNS = 8, 4_000_000, 64
+BUCKETS, RUN_LINKS, MERGED_RUNS = 8, 2_000_000, 64
 #: Bits that hold an A token's id in a link; its B token's id stands above them.
 ID_BITS = 20
-#: Chunks that are encoded as one text.
+#: Chunks that are encoded as one text, and such texts that are encoded at a time.
 JOINED_CHUNKS = 50
 #: Rows of the written alignment: a document's, or a run's of one bucket.
 ALIGNED = pa.schema({
@@ -69,38 +69,49 @@ class Aligner:
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self._b.is_byte(n) else piece.replace(MARKER, " ").encode()
                         for n in range(self._b.get_piece_size()) for piece in [self._b.id_to_piece(n)]]
         self._a_lengths = np.array([len(self.a_bytes.get(n, b"")) for n in range(max(self.a_bytes) + 1)])
+        self._b_lengths = np.array(list(map(len, self.b_bytes)))
+        ids = range(max(len(self._a_lengths), len(self.b_bytes)))
+        self._names = np.array([[f"{n}{mark}" for n in ids] for mark in ",|;"], object)
         self._chunks = ChunkTable(SHARED_BORDERS, self._align)
 
-    def _encode_a(self, chunks: list[str]) -> Iterator[list[int]]:
-        """Ids of each chunk. Chunks that start with one space are encoded many at a time, as their borders hold."""
-        joined = [[chunk] for chunk in chunks if chunk[1:2].isspace()]
-        plain = [chunk for chunk in chunks if not chunk[1:2].isspace()]
-        joined += [plain[k:k + JOINED_CHUNKS] for k in range(0, len(plain), JOINED_CHUNKS)]
-        found = {}
-        for group, encoded in zip(joined, self._a.encode_batch_fast(["".join(group) for group in joined], add_special_tokens=False)):
-            ids = encoded.ids
-            ends = np.cumsum(self._a_lengths[ids])
-            cuts = (np.searchsorted(ends, np.cumsum([len(chunk.encode()) for chunk in group])) + 1).tolist()
-            found.update(zip(group, (ids[start:end] for start, end in zip([0, *cuts], cuts))))
-        return (found[chunk] for chunk in chunks)
-
-    def _align(self, chunks: list[str]) -> Iterator[tuple[str, bytes, int, int] | None]:
-        """Each chunk's groups as text, its links, and its numbers of A and B tokens; None if the bytes differ."""
-        a_bytes, b_bytes = self.a_bytes, self.b_bytes
-        for chunk, a, b in zip(chunks, self._encode_a(chunks), self._b.encode([chunk[1:] for chunk in chunks], num_threads=1)):
-            a_texts, b_texts, raw = [a_bytes[n] for n in a], [b_bytes[n] for n in b], chunk.encode()
-            if b"".join(a_texts) != raw or b"".join(b_texts) != raw:
-                yield None
-                continue
-            a_ends = {end: k for k, end in enumerate(accumulate(map(len, a_texts)), 1)}
-            groups, links, a_from, b_from = [], [], 0, 0
-            for b_to, end in enumerate(accumulate(map(len, b_texts)), 1):
-                a_to = a_ends.get(end)
-                if a_to:
-                    groups.append(f"{','.join(map(str, a[a_from:a_to]))}|{','.join(map(str, b[b_from:b_to]))};")
-                    links.append(b[b_to - 1] << ID_BITS | a[a_to - 1])
-                    a_from, b_from = a_to, b_to
-            yield "".join(groups), np.array(links, "<i8").tobytes(), len(a), len(b)
+    def _encode_a(self, chunks: list[str]) -> np.ndarray:
+        """Ids of all chunks, many of which are encoded as one text: only white space after a chunk's first space
+        could join with the chunk before."""
+        starts = [k for k, chunk in enumerate(chunks) if k % JOINED_CHUNKS == 0 or chunk[1:2].isspace()]
+        joined = ["".join(chunks[start:end]) for start, end in zip(starts, [*starts[1:], None])]
+        return np.concatenate([np.array(found.ids, np.int64) for k in range(0, len(joined), JOINED_CHUNKS)
+                               for found in self._a.encode_batch_fast(joined[k:k + JOINED_CHUNKS], add_special_tokens=False)])
+
+    def _groups(self, chunks: list[str], b_lists: list[list[int]]) -> Iterator[tuple[str, bytes, int, int]]:
+        """Groups of chunks that both tokenizers give back byte for byte, worked out for all of them at once."""
+        a, b = self._encode_a(chunks), np.fromiter(chain.from_iterable(b_lists), np.int64)
+        chunk_ends = np.cumsum([len(chunk.encode()) for chunk in chunks])
+        a_ends, b_ends = np.cumsum(self._a_lengths[a]), np.cumsum(self._b_lengths[b])
+        if a_ends[-1] != chunk_ends[-1]:
+            raise ValueError("the first tokenizer must keep every byte of a text")
+        at_a, at_b = np.zeros((2, chunk_ends[-1] + 1), bool)
+        at_a[a_ends], at_b[b_ends] = True, True
+        a_last, b_last = at_b[a_ends], at_a[b_ends]
+        links = (b[b_last] << ID_BITS | a[a_last]).tobytes()
+
+        # each group's A tokens stand before its B tokens
+        a_tokens, b_tokens = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
+        texts = np.empty(len(a) + len(b), object)
+        texts[np.arange(len(a)) + np.append(0, b_tokens)[np.cumsum(a_last) - a_last]] = self._names[np.where(a_last, 1, 0), a]
+        texts[np.arange(len(b)) + a_tokens[np.cumsum(b_last) - b_last]] = self._names[np.where(b_last, 2, 0), b]
+        a_to, b_to = np.searchsorted(a_ends, chunk_ends) + 1, np.searchsorted(b_ends, chunk_ends) + 1
+        n_a, n_b, ends = np.diff(a_to, prepend=0).tolist(), np.diff(b_to, prepend=0).tolist(), (a_to + b_to).tolist()
+        links_to = (8 * np.cumsum(a_last)[a_to - 1]).tolist()
+        texts = texts.tolist()
+        for start, end, link, link_to, in_a, in_b in zip([0, *ends], ends, [0, *links_to], links_to, n_a, n_b):
+            yield "".join(texts[start:end]), links[link:link_to], in_a, in_b
+
+    def _align(self, chunks: list[str]) -> list[tuple[str, bytes, int, int] | None]:
+        """Each chunk's groups as text, its links, and its numbers of A and B tokens; None if B's bytes differ."""
+        b_lists, b_bytes = self._b.encode([chunk[1:] for chunk in chunks], num_threads=1), self.b_bytes.__getitem__
+        same = [b"".join(map(b_bytes, b)) == chunk.encode() for chunk, b in zip(chunks, b_lists)]
+        groups = self._groups(list(compress(chunks, same)), list(compress(b_lists, same))) if any(same) else iter(())
+        return [next(groups) if kept else None for kept in same]
 
     def align(self, texts: list[str]) -> Iterator[tuple[str, bytes, int, int]]:
         """As ``_align`` for whole texts, with a space before each; without tokens if empty or the bytes differ."""

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 Entry = TypeVar("Entry")
 #: Bytes of text that are split at a time; a longer text is a slice of its own.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 3_000_000
 #: Characters of chunks that a worker remembers before it forgets those that the next texts do not use.
 REMEMBERED_CHARACTERS = 3_000_000
 
