@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -48,7 +49,7 @@ class PieceEncoder:
         for word, ids in zip(words, found):
             if len(word) == 1:  # a marker alone, as after a trailing space
                 ids = self.pieces.encode("a ")[len(self.pieces.encode("a")):]
-            yield np.array(ids, "<i4").tobytes()
+            yield array("i", ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each whole text; an empty text has none."""
@@ -96,7 +97,8 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_encoder(model).pieces
         for batch in batches:
-            texts = [None if ids is None else pieces.decode(ids) if ids else "" for ids in batch.column("piece_ids").to_pylist()]
+            found = (ids.as_py() for ids in batch.column("piece_ids"))  # one text's ids at a time, as they take much memory
+            texts = [None if ids is None else pieces.decode(ids) if ids else "" for ids in found]
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), pa.array(texts, pa.string())], [*kept, "decoded"])
 
     schema = encoded.select(*kept, F.lit(None).cast("string").alias("decoded")).schema
