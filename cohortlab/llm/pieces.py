@@ -97,8 +97,9 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_encoder(model).pieces
         for batch in batches:
-            found = (ids.as_py() for ids in batch.column("piece_ids"))  # one text's ids at a time, as they take much memory
-            texts = [None if ids is None else pieces.decode(ids) if ids else "" for ids in found]
+            # one text's ids at a time, as they take much memory
+            texts = [None if not ids.is_valid else pieces.decode(ids.values.to_numpy().tolist()) if len(ids) else ""
+                     for ids in batch.column("piece_ids")]
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), pa.array(texts, pa.string())], [*kept, "decoded"])
 
     schema = encoded.select(*kept, F.lit(None).cast("string").alias("decoded")).schema
