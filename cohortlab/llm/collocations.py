@@ -21,8 +21,8 @@ NO_LANGUAGE = "und"
 PIECE_BORDERS = r"[.,;:!?\x0A-\x0D]+"
 #: Bytes of text that a task counts at a time.
 COUNTED_BYTES = 16_000_000
-#: Parts of a stripe, so that a word with very many successors is counted in several tasks.
-SHARDS = 8
+#: A prefix is wide if it makes up one in so many of all words, so there are never more wide prefixes than this.
+WIDE_SHARE = 1000
 #: Bits of the filter of frequent phrases. It has this size for every corpus; a fuller filter lets more rare
 #: phrases through, which costs time and changes nothing.
 FILTER_BITS = 2**26
@@ -56,11 +56,12 @@ def phrase_hashes(words: Iterable[np.ndarray]) -> np.ndarray:
     return reduce(step, words)
 
 
-def stripes(lang: str, texts: pa.Array, size: int, shards: int, frequent: np.ndarray | None) -> pa.RecordBatch:
+def stripes(lang: str, texts: pa.Array, size: int, shards: int, frequent: np.ndarray | None, wide: np.ndarray | None) -> pa.RecordBatch:
     """Count phrases of ``size`` words as stripes: what follows each prefix, and how often.
 
-    Only phrases whose first and last ``size - 1`` words both pass the filter ``frequent`` are counted. For single
-    words the prefix is empty, and the stripe's total stands beside a null.
+    Only phrases whose first and last ``size - 1`` words both pass the filter ``frequent`` are counted. Stripes of
+    prefixes whose hashes are in ``wide`` are dealt into ``shards`` parts by the next word, so that several tasks merge
+    them. For single words the prefix is empty and wide, and the stripe's total stands beside a null.
     """
     vocabulary, words = split_words(texts)
     hashes = word_hashes(lang, vocabulary.to_pylist())
@@ -69,24 +70,29 @@ def stripes(lang: str, texts: pa.Array, size: int, shards: int, frequent: np.nda
     starts = to_end >= size
     if size > 1:
         at = np.flatnonzero(to_end >= size - 1)
-        place = phrase_hashes(hashes[words[at + k]] for k in range(size - 1)) % np.uint64(64 * len(frequent))
+        known = phrase_hashes(hashes[words[at + k]] for k in range(size - 1))
+        place = known % np.uint64(64 * len(frequent))
         passed = np.zeros(len(words) + 1, bool)
         passed[at] = frequent[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)
         starts &= passed[:-1] & passed[1:]
+        is_wide = np.zeros(len(words), bool)
+        is_wide[at] = np.isin(known, wide)
     at = np.flatnonzero(starts)
 
     prefix, following = np.zeros(len(at), np.int64), words[at + size - 1]
     for k in range(size - 1):
         prefix = np.unique(prefix * len(vocabulary) + words[at + k], return_inverse=True)[1]
-    shard = (hashes % np.uint64(shards)).astype(np.int64)
-    key = (prefix * shards + shard[following]) * len(vocabulary) + following
+    shard = (hashes % np.uint64(shards)).astype(np.int64)[following]
+    if size > 1:
+        shard[~is_wide[at]] = 0
+    key = (prefix * shards + shard) * len(vocabulary) + following
     distinct, first, counts = np.unique(key, return_index=True, return_counts=True)
     heads = np.flatnonzero(np.diff(distinct // len(vocabulary), prepend=-1))
 
     named = at[first[heads]]
     prefixes = [vocabulary.take(pa.array(words[named + k])) for k in range(size - 1)]
     prefixes = joined(*prefixes) if prefixes else pa.array([""] * len(heads), pa.large_string())
-    shard, following = shard[words[named + size - 1]], vocabulary.take(pa.array(words[at[first] + size - 1]))
+    shard, following = shard[first[heads]], vocabulary.take(pa.array(words[at[first] + size - 1]))
     heads = np.append(heads, len(distinct))
     if size == 1:
         prefixes, following = pa.concat_arrays([prefixes, pa.array([""], pa.large_string())]), pa.concat_arrays([following, pa.nulls(1, pa.large_string())])
@@ -98,14 +104,14 @@ def stripes(lang: str, texts: pa.Array, size: int, shards: int, frequent: np.nda
         "counts": pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64()))})
 
 
-def count_phrases(documents: DataFrame, size: int, least: int, frequent: np.ndarray | None) -> DataFrame:
+def count_phrases(documents: DataFrame, size: int, least: int, *filters: np.ndarray) -> DataFrame:
     """Phrases of ``size`` words that occur at least ``least`` times in a language: lang, prefix, word, phrase, f.
 
-    Stripes travel whole and are merged word by word where they meet.
+    Stripes travel whole and are merged word by word where they meet. ``filters`` are those of ``prefix_filters``.
     """
     spark = documents.sparkSession
-    shards = SHARDS if size > 1 else int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = spark.sparkContext.broadcast(frequent)
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared = spark.sparkContext.broadcast(filters or (None, None))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_bytes = [], 0
@@ -114,7 +120,7 @@ def count_phrases(documents: DataFrame, size: int, least: int, frequent: np.ndar
             table = pa.Table.from_batches(held)
             for lang in pc.unique(table["lang"]).to_pylist():
                 texts = table.filter(pc.equal(table["lang"], lang))["text"].cast(pa.large_string()).combine_chunks()
-                yield stripes(lang, texts, size, shards, shared.value)
+                yield stripes(lang, texts, size, shards, *shared.value)
 
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
@@ -134,8 +140,8 @@ def count_phrases(documents: DataFrame, size: int, least: int, frequent: np.ndar
             .select("lang", "prefix", "word", F.ltrim(F.concat_ws(" ", "prefix", "word")).alias("phrase"), "f"))
 
 
-def phrase_filter(phrases: DataFrame) -> np.ndarray:
-    """A bit filter of fixed size that every phrase of the table passes."""
+def prefix_filters(phrases: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bit filter of fixed size that every phrase of the table passes, and the hashes of wide phrases."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,7 +154,8 @@ def phrase_filter(phrases: DataFrame) -> np.ndarray:
               .groupBy(F.expr("place div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("bits")).toArrow())
     bits = np.zeros(FILTER_BITS // 64, np.uint64)
     bits[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    return bits
+    wide = phrases.where(F.col("f") * WIDE_SHARE >= n_words).select("lang", "phrase").collect()
+    return bits, np.array([phrase_hashes(word_hashes(lang, phrase.split(" "))[:, None])[0] for lang, phrase in wide], np.uint64)
 
 
 def find_collocations(documents: DataFrame, folder: str, longest: int = 4, least: int = 30, top: int = 2000) -> DataFrame:
@@ -165,10 +172,11 @@ def find_collocations(documents: DataFrame, folder: str, longest: int = 4, least
     empty table gives an empty result.
     """
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").where("text IS NOT NULL")
-    words = stored(count_phrases(texts, 1, least, None), folder, "phrases-1")
+    words = stored(count_phrases(texts, 1, least), folder, "phrases-1")
     levels = [words.where("word IS NOT NULL")]
+    n_words = words.where("word IS NULL").agg(F.sum("f")).first()[0] or 0
     for size in range(2, longest + 1):
-        levels.append(stored(count_phrases(texts, size, least, phrase_filter(levels[-1])), folder, f"phrases-{size}"))
+        levels.append(stored(count_phrases(texts, size, least, *prefix_filters(levels[-1], n_words)), folder, f"phrases-{size}"))
     known = reduce(DataFrame.union, levels).select("lang", "phrase", "f")
 
     longer = reduce(DataFrame.union, levels[2:]) if levels[2:] else levels[0].limit(0)
