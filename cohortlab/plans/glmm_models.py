@@ -24,6 +24,8 @@ NEW_CUSTOMER_TERMS = ["sex_male", "age_shifted", "hhld_median_inc"]
 
 # Chi-square quantile with 1 degree of freedom at 0.95, the profile-likelihood cut-off.
 CHI2_1_95 = 3.841459
+# Distance to which interval bounds are searched: beyond it, exponentials leave the range of doubles.
+FARTHEST = 600.0
 
 
 def _standardise(rows: DataFrame, cols: list[str]) -> tuple[DataFrame, np.ndarray, np.ndarray]:
@@ -141,83 +143,79 @@ def flags_poisson_glmm(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.lit(n_dropped).cast("bigint").alias("n_dropped"), "converged")
 
 
-def profile_intervals(data: glmm.GlmmData, state: glmm.NewtonState, names: list[str],
-                      cutoff: float = CHI2_1_95, rounds: int = 6) -> dict:
-    """Profile-likelihood intervals for every parameter, all searched together.
-
-    For each parameter and side, the signed root of the deviance increase is close to linear
-    in the parameter, so a secant search on it starting from the Wald bound converges in a few
-    rounds; at each trial value the other parameters are re-optimised from the last solution.
-    All (parameter, side) problems share the same Spark passes.
+def _held_fits(evaluate, starts: list[np.ndarray], held: list[int]) -> list[glmm.NewtonState]:
+    """Fit all parameters but the held one from each start, going on for as long as a fit that has not converged improves."""
+    frees = [[i for i in range(len(start)) if i != j] for start, j in zip(starts, held)]
+    states = glmm.minimise(evaluate, starts, frees)
+    while True:
+        open_fits = [k for k, state in enumerate(states) if not state.converged]
+        again = glmm.minimise(evaluate, [states[k].theta for k in open_fits], [frees[k] for k in open_fits]) if open_fits else []
+        better = [(k, new) for k, new in zip(open_fits, again) if new.converged or new.deviance < states[k].deviance - 1e-7]
+        if not better:
+            return states
+        for k, new in better:
+            states[k] = new
+
+
+def profile_intervals(evaluate, state: glmm.NewtonState, names: list[str], cutoff: float = CHI2_1_95) -> dict:
+    """Profile-likelihood interval (lower, upper) of every parameter, all bounds searched together.
+
+    ``evaluate`` gives the deviance at each of a list of points, so all bounds share its passes over the data. A search
+    walks outwards from the estimate, twice as far each time, until the deviance with the parameter held there and the
+    others fitted has risen by ``cutoff``. It then narrows that bracket by interpolating the signed root of the rise,
+    which is nearly linear, or by halving where that gains little. A bound is None only if the deviance has not
+    risen enough at ``FARTHEST`` either; the last parameter is a standard deviation and stops at 0.
     """
-    theta_hat, dmin = state.theta.copy(), state.deviance
-    theta_hat[-1] = abs(theta_hat[-1])
-    q = len(theta_hat)
-    cov = 2.0 * np.linalg.pinv(state.hessian)
-    se = np.sqrt(np.maximum(np.diag(cov), 1e-12))
-    target = math.sqrt(cutoff)
-    problems = [(j, s) for j in range(q) for s in (-1, 1)]
-    nuisance = {p: theta_hat.copy() for p in problems}
-    values = {p: theta_hat[p[0]] + p[1] * target * se[p[0]] for p in problems}
-    history = {p: [] for p in problems}
-    result = {}
-    sigma_idx = q - 1
-    for _ in range(rounds):
-        open_p = [p for p in problems if p not in result]
-        if not open_p:
-            break
-        starts, frees = [], []
-        for p in open_p:
-            j, s = p
-            v = values[p]
-            if j == sigma_idx:
-                v = max(v, 0.0)
-                values[p] = v
-            start = nuisance[p].copy()
-            start[j] = v
+    best, target = state.theta.copy(), math.sqrt(cutoff)
+    best[-1] = abs(best[-1])
+    errors = np.sqrt(np.maximum(np.diag(2.0 * np.linalg.pinv(state.hessian)), 1e-12))
+    deviation = len(best) - 1
+
+    def limited(j: int, value: float) -> float:
+        return float(np.clip(value, 0.0 if j == deviation else -FARTHEST, FARTHEST))
+
+    searches = {(j, side): {"inside": (best[j], 0.0), "outside": None, "theta": best, "step": min(target * errors[j], 4.0), "halve": False}
+                for j in range(len(best)) for side in (-1, 1)}
+    bounds = {}
+    while len(bounds) < len(searches):
+        open_searches = {key: search for key, search in searches.items() if key not in bounds}
+        starts = []
+        for (j, side), search in open_searches.items():
+            (inside, low), outside = search["inside"], search["outside"]
+            if outside is None:
+                value = limited(j, best[j] + side * search["step"])
+            elif search["halve"] or not math.isfinite(outside[1]):
+                value = (inside + outside[0]) / 2
+            else:
+                value = inside + (target - low) / (outside[1] - low) * (outside[0] - inside)
+            start = search["theta"].copy()
+            start[j] = value
             starts.append(start)
-            frees.append([i for i in range(q) if i != j])
-        states = glmm.minimise(lambda pts: glmm.deviances(data, pts), starts, frees, iterations=6)
-        for p, st in zip(open_p, states):
-            j, s = p
-            nuisance[p] = st.theta.copy()
-            rise = max(st.deviance - dmin, 0.0)
-            zeta = math.sqrt(rise)
-            history[p].append((values[p], zeta))
-            if j == sigma_idx and s < 0 and values[p] <= 0.0 and zeta <= target:
-                result[p] = 0.0
-                continue
-            if abs(zeta - target) < 1e-4:
-                result[p] = values[p]
-                continue
-            if len(history[p]) >= 2:
-                (v1, z1), (v2, z2) = history[p][-2], history[p][-1]
-                slope = (z2 - z1) / (v2 - v1) if v2 != v1 else 0.0
+        fits = _held_fits(evaluate, starts, [j for j, _ in open_searches])
+        for ((j, side), search), start, fit in zip(open_searches.items(), starts, fits):
+            value, root = float(start[j]), math.sqrt(max(fit.deviance - state.deviance, 0.0))
+            width = abs(search["outside"][0] - search["inside"][0]) if search["outside"] else math.inf
+            if root <= target:
+                search["inside"], search["theta"] = (value, root), fit.theta
             else:
-                v2, z2 = history[p][-1]
-                slope = (z2 - 0.0) / (v2 - theta_hat[j]) if v2 != theta_hat[j] else 0.0
-            if slope == 0 or not math.isfinite(slope):
-                slope = s / se[j]
-            values[p] = v2 + (target - z2) / slope
-    out = {}
-    for j, name in enumerate(names):
-        lo = result.get((j, -1))
-        hi = result.get((j, 1))
-        if lo is None and history[(j, -1)]:
-            v, z = history[(j, -1)][-1]
-            lo = v if abs(z - target) < 1e-2 else None
-        if hi is None and history[(j, 1)]:
-            v, z = history[(j, 1)][-1]
-            hi = v if abs(z - target) < 1e-2 else None
-        out[name] = (lo, hi)
-    return out
+                search["outside"] = (value, root)
+            if search["outside"] is None:
+                search["step"] *= 2
+                if value == limited(j, side * math.inf):
+                    bounds[j, side] = 0.0 if j == deviation and side < 0 else None
+                continue
+            left = abs(search["outside"][0] - search["inside"][0])
+            search["halve"] = left > width / 2
+            if abs(root - target) < 1e-5 or left < 1e-7 * max(1.0, abs(value)):
+                bounds[j, side] = value
+    return {name: (bounds[j, -1], bounds[j, 1]) for j, name in enumerate(names)}
 
 
 def glmm_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% profile-likelihood intervals for every parameter of the sleep-flag Poisson mixed model."""
     data, fitted, state, names, _, _ = _flags_fit(spark, data_dir)
     try:
-        intervals = profile_intervals(data, state, names + ["sd_csduid"])
+        intervals = profile_intervals(lambda points: glmm.deviances(data, points), state, names + ["sd_csduid"])
     finally:
         data.collapsed.unpersist()
     order = ["sd_csduid"] + names
