@@ -142,6 +142,7 @@ def learn_languages(labelled: DataFrame, documents: int = LEARNED_DOCUMENTS) ->
     The sample is chosen by a hash of doc_id, so it is the same in every run. Only counts of hashed features and
     scripts by language reach the driver; their number depends on the languages, not on the data's size.
     """
+    labelled = labelled.select("doc_id", "text", "lang")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     sample = labelled.join(sizes, "lang").where(place * F.col("n") < documents).select("lang", "text")
