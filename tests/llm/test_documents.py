@@ -142,14 +142,14 @@ def test_recurring_lines_go_and_copies_stay(spark):
     docs = [(1, f"alpha one\n{notice}\nalpha two"), (2, f"{notice.replace('12', '99')}\nbeta"), (3, f"gamma\ngamma two\n{notice}\n"),
             (4, "same\ncopy"), (5, "same\ncopy"), (6, None), (7, ""), (8, "\n\n")]
     got = {r.doc_id: (r.text, r.lines_dropped) for r in line_templates.drop_recurring_lines(
-        spark.createDataFrame(docs, "doc_id long, text string"), run_folder(spark, "t")).collect()}
+        spark.createDataFrame(docs, "doc_id long, text string"), run_folder(spark, "t"), open_texts=2).collect()}
     assert got == {1: (docs[0][1], 0), 2: ("beta", 1), 3: ("gamma\ngamma two\n", 1), 4: ("same\ncopy", 0), 5: ("same\ncopy", 0),
                    6: (None, 0), 7: ("", 0), 8: ("\n\n", 0)}
 
 
-def without_recurring_lines(spark, texts):
+def without_recurring_lines(spark, texts, short_texts=2, open_texts=2):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = line_templates.drop_recurring_lines(docs, run_folder(spark, "t")).collect()
+    got = line_templates.drop_recurring_lines(docs, run_folder(spark, "t"), short_texts, open_texts).collect()
     return [r.text for r in sorted(got, key=lambda r: r.doc_id)]
 
 
@@ -176,6 +176,33 @@ def test_lines_meet_despite_one_word_or_their_blanks(spark):
     assert without_recurring_lines(spark, ["made up  notice\na", "b\nmade\tup notice \r"])[1] == "b"
 
 
+def test_facts_code_and_short_lines_stay(spark):
+    # made-up texts: sentences of one form with different facts, source code, and answers that any text may hold
+    facts = ["He moved to Oslo in June for love\nYes.\na", "b\nYes.\nHe moved to Rome in May for work", "The bridge is 120 metres long\nc", "d\nThe bridge is 95 metres long"]
+    code = [f"import os\n\ndef {name}(path):\n    if os.path.exists(path):\n        return open(path)\n" for name in ("first", "second")]
+    braces = ["void a() {\n  go();\n}", "void b() {\n  go();\n  stop();\n}"]
+    rules = ["one\n-----\n}", "two\n-----\n}\nthree"]
+    texts = facts + code + braces + rules
+    assert without_recurring_lines(spark, texts, line_templates.SHORT_TEXTS, line_templates.OPEN_TEXTS) == texts
+
+
+def test_templates_and_short_lines_count_from_their_numbers_of_texts_on(spark):
+    pages = lambda n: [f"{WORDS[k]} stands alone\nRead by {k} other people since last {WORDS[k % 12]}\nLog in here" for k in range(n)]
+    notice = "\nThe whole of this made-up notice recurs"
+    for n, stays in ((5, True), (6, False)):
+        got = without_recurring_lines(spark, [page + notice for page in pages(n)], 6, 6)
+        assert got == [pages(n)[0] + notice] + [page if stays else page.split("\n")[0] for page in pages(n)[1:]]
+
+
+def test_many_recurring_lines_of_an_empty_and_a_long_document(spark):
+    lines = [f"{word} line of a long made-up log" for word in prose(5, 20_000).split(" ")]
+    got = without_recurring_lines(spark, ["\n".join(lines), "\n".join(["own words of this text", *lines, "the end of this other text"])])
+    assert got[1] == "own words of this text\nthe end of this other text"
+    nothing = spark.createDataFrame([], "doc_id long, text string, lines_dropped int, branch string")
+    dropped = line_templates.drop_recurring_lines(nothing, run_folder(spark, "t"))
+    assert dropped.columns == ["doc_id", "text", "branch", "lines_dropped"] and dropped.count() == 0
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     got = languages.document_languages(spark, os.path.join(data_root, "sf0.01"))
     truth = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "lang")
