@@ -14,8 +14,10 @@ from cohortlab.llm.common import block_tasks, run_folder, stored
 from cohortlab.llm.components import connected_components
 from cohortlab.llm.vectors import cluster_centres, matrix, sample_matrix, squared_distances, usable_vectors
 
-#: Vectors of one label that a shard should hold, and that one task may hold.
-SHARD_VECTORS, TASK_VECTORS = 2_000, 4_000
+#: Vectors of one label that one task may hold.
+TASK_VECTORS = 4_000
+#: Shards that each vector joins at least when there are several, and sampled vectors that each centre is fitted on.
+LEAST_OVERLAP, CENTRE_VECTORS = 3, 10
 #: Neighbours that pruning chooses from and keeps, and how much nearer another neighbour must be to replace one.
 CANDIDATES, DEGREE, PRUNE = 32, 12, 1.2
 #: The search goes on from nodes this far below the least similarity.
@@ -107,7 +109,31 @@ def first_overlap(x: np.ndarray, centres: np.ndarray, least: float) -> int:
         ranks = [squared_distances(v, centres).argsort(1).argsort(1) for v in (a, b)]
         needed = np.maximum(*ranks).min(1) + 1
         lost_at += (needed[:, None] > np.arange(len(centres) + 1)).sum(0)
-    return max(min(3, len(centres)), int((lost_at <= LOST_PAIRS * TRIAL_PAIRS).argmax()))
+    return max(min(LEAST_OVERLAP, len(centres)), int((lost_at <= LOST_PAIRS * TRIAL_PAIRS).argmax()))
+
+
+def planned_shards(sample: np.ndarray, largest: int, least: float) -> tuple[np.ndarray, int]:
+    """Cluster centres of the shards, and how many shards each vector joins, so that vectors are copied least.
+
+    ``largest`` is the size of the largest label. A vector is copied to each of its shards, and more often where a
+    shard outgrows a task and is compared in blocks. More shards are smaller but must overlap further.
+    """
+    centres, overlap, fewest = cluster_centres(sample, 1), 1, copies_per_vector(largest)
+    shards = -(-LEAST_OVERLAP * largest // TASK_VECTORS)
+    for wanted in (shards, 2 * shards):
+        wanted = min(wanted, len(sample) // CENTRE_VECTORS)
+        if LEAST_OVERLAP < fewest and LEAST_OVERLAP < wanted:
+            finer = cluster_centres(sample, wanted)
+            joined = first_overlap(sample, finer, least)
+            copies = joined * copies_per_vector(-(-joined * largest // len(finer)))
+            if copies < fewest:
+                centres, overlap, fewest = finer, joined, copies
+    return centres, overlap
+
+
+def copies_per_vector(size: int) -> int:
+    """Tasks that each vector of a shard takes part in when all its blocks meet."""
+    return 1 if size <= TASK_VECTORS else -(-2 * size // TASK_VECTORS) - 1
 
 
 def _search(classes: DataFrame, centres: np.ndarray, overlap: int, least: float, folder: str, exact: bool = False) -> DataFrame:
@@ -217,9 +243,8 @@ def near_duplicate_vectors(table: DataFrame, folder: str, least: float = 0.98) -
     largest = classes.groupBy("label").count().agg(F.max("count")).first()[0]
     if not largest:
         return alone
-    sample = sample_matrix(classes, "vec_id")
-    centres = cluster_centres(_unit(sample), min(-(-largest // SHARD_VECTORS), len(sample)))
-    overlap, exact = first_overlap(_unit(sample), centres, least), False
+    centres, overlap = planned_shards(_unit(sample_matrix(classes, "vec_id")), largest, least)
+    exact = False
     while True:
         links = _search(classes, centres[:1], 1, least, f"{folder}/exact", True) if exact else _search(classes, centres, overlap, least, folder)
         found = links.groupBy("vec_id").agg(F.sum("found").alias("found"))

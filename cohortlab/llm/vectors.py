@@ -25,8 +25,14 @@ def matrix(column) -> np.ndarray:
 
 
 def sample_matrix(table: DataFrame, key: str, rows: int = SAMPLE_VECTORS) -> np.ndarray:
-    """Vectors of ``rows`` rows chosen by a hash of ``key``, the same in every run."""
-    chosen = table.orderBy(F.xxhash64(F.lit("centres"), key), key).limit(rows).select("embedding").collect()
+    """Vectors of the ``rows`` rows with the smallest hashes of ``key``, the same in every run.
+
+    Hashes are spread evenly, so a bound from the row count leaves little more than these rows to sort and send.
+    """
+    drawn, total = F.xxhash64(F.lit("centres"), key), table.count()
+    share = 1.2 * (rows + 1000) / max(total, 1)
+    near = table if share >= 1 else table.where(drawn < int(2**64 * share) - 2**63)
+    chosen = near.orderBy(drawn, key).limit(rows).select("embedding").collect()
     return matrix([r.embedding for r in chosen])
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm import chat, nearest, url_rules, vector_duplicates
 from cohortlab.llm.common import run_folder
+from cohortlab.llm.vectors import sample_matrix
 
 VECTORS = "vec_id long, embedding array<float>, label string"
 
@@ -51,6 +52,22 @@ def test_vector_links_equal_brute_force(spark, vectors, monkeypatch, task_vector
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == want
 
 
+def test_shards_are_planned_to_copy_vectors_least(spark):
+    x = np.random.default_rng(3).normal(size=(3000, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    copies = {}
+    for largest in (3_000, 6_000, 100_000, 10_000_000):
+        centres, overlap = vector_duplicates.planned_shards(x, largest, 0.98)
+        copies[largest] = overlap * vector_duplicates.copies_per_vector(-(-overlap * largest // len(centres)))
+    assert copies[3_000] == 1 and copies[6_000] == 2 and copies[100_000] <= 12 and copies[10_000_000] < 1000
+
+
+def test_sample_is_the_same_with_and_without_a_bound_on_its_hashes(spark):
+    table = spark.range(40_000).selectExpr("id AS vec_id", "array(double(id)) AS embedding")
+    drawn = F.xxhash64(F.lit("centres"), "vec_id")
+    assert sample_matrix(table, "vec_id", 50)[:, 0].tolist() == [r.vec_id for r in table.orderBy(drawn, "vec_id").limit(50).collect()]
+
+
 def test_links_that_a_single_shard_loses_are_noticed(spark, vectors, monkeypatch):
     search = vector_duplicates._search
 
