@@ -8,8 +8,8 @@ partitioned by group and persisted, and every evaluation of the deviance is one
 Inside a task all groups of the partition are handled at once with NumPy: Newton steps find
 each group's mode ``u_g``, and the group contributes
 ``-2 loglik_g(u_g) + u_g^2 + ln(1 + sigma^2 W_g)`` with ``W_g`` the summed working weights.
-A job evaluates a whole stencil of parameter points, so the driver gets the deviance,
-gradient and Hessian of a Newton step from one pass; groups never leave their task.
+The same pass can give the deviance's exact gradient and Hessian, so a Newton step costs one evaluation of each group,
+however many parameters there are; groups never leave their task.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ _PINNED = _blas.single_thread_blas()
 # The per-partition evaluator ships with its code, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 POISSON = "poisson"
+#: Farthest that one Newton step moves a parameter; where the deviance is flat, the step itself says little.
+LONGEST_STEP = 10.0
 
 
 def _moments(eta: np.ndarray, ysum: np.ndarray, weight: np.ndarray, family: str) -> tuple[np.ndarray, np.ndarray]:
@@ -80,10 +82,57 @@ def _group_deviance(x: np.ndarray, g: np.ndarray, ngroups: int, ysum: np.ndarray
     return float(-2.0 * ll.sum() + (u * u).sum() + np.log1p(sigma * sigma * info).sum())
 
 
-def _evaluator(points: np.ndarray, xcols: list[str], family: str):
+def _group_derivatives(x: np.ndarray, g: np.ndarray, ngroups: int, ysum: np.ndarray, weight: np.ndarray,
+                       log_offset: np.ndarray, beta: np.ndarray, sigma: float, family: str) -> np.ndarray:
+    """Deviance, gradient and Hessian (row by row) over ``(beta, sigma)``, one after another.
+
+    The modes move with the parameters, by the implicit function theorem. A row's linear predictor then has
+    the total derivative ``e = a + sigma u'`` with ``a = (x, u)``, and sums over groups become weighted sums over rows.
+    """
+    eta0 = x @ beta + log_offset
+    u = group_modes(eta0, g, ngroups, ysum, weight, sigma, family)
+    eta = eta0 + sigma * u[g]
+    mean, w = _moments(eta, ysum, weight, family)
+    ll = ysum * eta - (weight * np.logaddexp(0.0, eta) if family == BINOMIAL else mean)
+    if family == BINOMIAL:
+        p = 1.0 / (1.0 + np.exp(-np.maximum(eta, -700.0)))
+        w1, w2 = w * (1.0 - 2.0 * p), w * (1.0 - 6.0 * p * (1.0 - p))
+    else:
+        w1, w2 = w, w
+
+    def by_group(rows: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.bincount(g, column, ngroups) for column in rows.T])
+
+    a = np.column_stack([x, u[g]])
+    rest, info, info1 = (np.bincount(g, v, ngroups) for v in (ysum - mean, w, w1))
+    spread = 1.0 + sigma * sigma * info
+    s = np.zeros(a.shape[1])
+    s[-1] = 1.0
+    du = (np.outer(rest, s) - sigma * by_group(w[:, None] * a)) / spread[:, None]
+    e = a + sigma * du[g]
+    q, dinfo = by_group(w[:, None] * e), by_group(w1[:, None] * e)
+    dspread = 2.0 * sigma * np.outer(info, s) + sigma * sigma * dinfo
+    gradient = -2.0 * (ysum - mean) @ a + (dspread / spread[:, None]).sum(axis=0)
+
+    def with_sigma(v: np.ndarray) -> np.ndarray:
+        return np.outer(s, v) + np.outer(v, s)
+
+    # second derivatives of a group's mode: -(s q' + q s' + sigma sum(w1 e e') + sigma info (s u' + u' s')) / spread
+    pull = sigma * sigma * info1 / spread
+    bend = pull / spread
+    hessian = (2.0 * (w[:, None] * a).T @ e - 2.0 * np.outer(s, rest @ du) + 2.0 * (info / spread).sum() * np.outer(s, s)
+               + 2.0 * sigma * with_sigma((dinfo / spread[:, None]).sum(axis=0))
+               + e.T @ ((sigma * sigma * (w2 / spread[g] - bend[g] * w1))[:, None] * e)
+               + with_sigma(pull @ du) - sigma * with_sigma(bend @ q) - sigma * sigma * with_sigma((bend * info) @ du)
+               - (dspread / spread[:, None]).T @ (dspread / spread[:, None]))
+    deviance = -2.0 * ll.sum() + (u * u).sum() + np.log1p(sigma * sigma * info).sum()
+    return np.concatenate([[deviance], gradient, hessian.ravel()])
+
+
+def _evaluator(points: np.ndarray, xcols: list[str], family: str, evaluate=_group_deviance, values: int = 1):
     def run(batches):
         frames = list(batches)
-        out = np.zeros(len(points))
+        out = np.zeros((len(points), values))
         if frames:
             pdf = pd.concat(frames, ignore_index=True)
             if len(pdf):
@@ -94,9 +143,8 @@ def _evaluator(points: np.ndarray, xcols: list[str], family: str):
                 log_offset = (np.log(pdf["_exposure"].to_numpy(float)) if family == POISSON
                               else np.zeros(len(pdf)))
                 for k, theta in enumerate(points):
-                    out[k] = _group_deviance(x, g, len(uniq), ysum, weight, log_offset,
-                                             theta[:-1], abs(theta[-1]), family)
-        yield pd.DataFrame({"k": np.arange(len(points), dtype=np.int64), "dev": out})
+                    out[k] = evaluate(x, g, len(uniq), ysum, weight, log_offset, theta[:-1], abs(theta[-1]), family)
+        yield pd.DataFrame({"k": np.arange(out.size, dtype=np.int64), "dev": out.ravel()})
     return run
 
 
@@ -124,13 +172,32 @@ def prepare(rows: DataFrame, group: str, xs: Sequence[str], y: str, family: str,
     return GlmmData(collapsed, ["_one"] + xs, family, int(stats[0] or 0), int(stats[1] or 0))
 
 
-def deviances(data: GlmmData, points: np.ndarray) -> np.ndarray:
-    """Laplace deviance at each parameter point ``(beta..., sigma)``, in one Spark job."""
+def _summed(data: GlmmData, points: np.ndarray, evaluate, values: int) -> np.ndarray:
+    """Sums over all groups of the values that ``evaluate`` gives at each point, in one Spark job."""
     cols = ["_g", "_n", "_ysum"] + data.xcols[1:] + (["_exposure"] if data.family == POISSON else [])
     src = data.collapsed.select(*cols, "_one")
-    parts = src.mapInPandas(_evaluator(np.asarray(points, float), data.xcols, data.family), "k long, dev double")
-    got = {r.k: r.dev for r in parts.groupBy("k").agg(F.sum("dev").alias("dev")).collect()}
-    return np.array([got[k] for k in range(len(points))])
+    run = _evaluator(np.asarray(points, float), data.xcols, data.family, evaluate, values)
+    got = {r.k: r.dev for r in src.mapInPandas(run, "k long, dev double").groupBy("k").agg(F.sum("dev").alias("dev")).collect()}
+    return np.array([got[k] for k in range(len(points) * values)]).reshape(len(points), values)
+
+
+def deviances(data: GlmmData, points: np.ndarray) -> np.ndarray:
+    """Laplace deviance at each parameter point ``(beta..., sigma)``, in one Spark job."""
+    return _summed(data, points, _group_deviance, 1)[:, 0]
+
+
+def derivatives(data: GlmmData, points: np.ndarray) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """Laplace deviance with its gradient and Hessian at each parameter point, in one Spark job."""
+    q = len(data.xcols) + 1
+    found = []
+    for theta, row in zip(points, _summed(data, points, _group_derivatives, 1 + q + q * q)):
+        gradient, hessian = row[1:1 + q], row[1 + q:].reshape(q, q)
+        if theta[-1] < 0:  # the deviance is the same for either sign of sigma
+            gradient[-1] *= -1
+            hessian[-1, :-1] *= -1
+            hessian[:-1, -1] *= -1
+        found.append((float(row[0]), gradient, hessian))
+    return found
 
 
 def group_intercepts(data: GlmmData, theta: np.ndarray) -> DataFrame:
@@ -187,6 +254,15 @@ def _derivatives(vals: np.ndarray, h: np.ndarray, free: list[int]):
     return f0, grad, hess
 
 
+def _differences(batch_eval, thetas: list[np.ndarray], frees: list[list[int]]) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """Deviance, gradient and Hessian over each point's free parameters by finite differences, in one evaluation pass."""
+    hs = [1e-4 * np.maximum(1.0, np.abs(theta)) for theta in thetas]
+    stencils = [_stencil(theta, h, free) for theta, h, free in zip(thetas, hs, frees)]
+    vals = batch_eval(np.array([p for stencil in stencils for p in stencil]))
+    ends = np.cumsum([len(stencil) for stencil in stencils])
+    return [_derivatives(part, h, free) for part, h, free in zip(np.split(vals, ends[:-1]), hs, frees)]
+
+
 @dataclass
 class NewtonState:
     theta: np.ndarray
@@ -196,29 +272,38 @@ class NewtonState:
 
 
 def minimise(batch_eval, starts: list[np.ndarray], frees: list[list[int]], iterations: int = 40,
-             tol: float = 1e-7) -> list[NewtonState]:
+             tol: float = 1e-7, batch_derivatives=None) -> list[NewtonState]:
     """Damped Newton minimisation of several problems at once; ``batch_eval`` evaluates a list of points.
 
-    Each round costs two evaluation passes: a finite-difference stencil at every current point,
-    then a backtracking line search along every Newton direction. A problem has converged when a full
-    Newton step could lower its deviance by next to nothing, whatever made the search stop.
+    Each round costs one evaluation pass for the derivatives at every current point, from ``batch_derivatives`` or else a
+    finite-difference stencil. Only where a Newton step has raised the deviance, a second pass searches the way back for a
+    shorter one. A problem has converged when a full Newton step could lower its deviance by next to nothing, whatever made
+    the search stop.
     """
     thetas = [np.array(s, float) for s in starts]
     done = [False] * len(thetas)
     state: list[NewtonState | None] = [None] * len(thetas)
+    steps: dict[int, tuple[np.ndarray, bool]] = {}
     for _ in range(iterations):
         active = [i for i in range(len(thetas)) if not done[i]]
         if not active:
             break
-        hs = {i: 1e-4 * np.maximum(1.0, np.abs(thetas[i])) for i in active}
-        stencils = {i: _stencil(thetas[i], hs[i], frees[i]) for i in active}
-        flat = [p for i in active for p in stencils[i]]
-        vals = batch_eval(np.array(flat))
-        pos, steps, settled = 0, {}, {}
-        for i in active:
-            n = len(stencils[i])
-            f0, grad, hess = _derivatives(vals[pos:pos + n], hs[i], frees[i])
-            pos += n
+        current = [thetas[i] for i in active]
+        if batch_derivatives:
+            found = [(f0, grad[frees[i]], hess[np.ix_(frees[i], frees[i])] if len(frees[i]) < len(grad) else hess)
+                     for i, (f0, grad, hess) in zip(active, batch_derivatives(np.array(current)))]
+        else:
+            found = _differences(batch_eval, current, [frees[i] for i in active])
+        raised = []
+        for i, (f0, grad, hess) in zip(active, found):
+            before = state[i]
+            if before and not f0 <= before.deviance:
+                raised.append(i)
+                continue
+            state[i] = NewtonState(thetas[i].copy(), f0, hess, False)
+            if not (np.isfinite(grad).all() and np.isfinite(hess).all()):
+                done[i] = True
+                continue
             lam = 0.0
             while True:
                 try:
@@ -228,34 +313,31 @@ def minimise(batch_eval, starts: list[np.ndarray], frees: list[list[int]], itera
                 except np.linalg.LinAlgError:
                     lam = max(2 * lam, 1e-6 * (1 + np.abs(np.diag(hess)).max()))
             direction = -np.linalg.solve(mat, grad)
-            state[i] = NewtonState(thetas[i].copy(), f0, hess, False)
-            settled[i] = bool(-grad @ direction <= 1e-6 + 1e-12 * abs(f0))
-            steps[i] = (direction, f0)
-        trials = {i: [0.5 ** k for k in range(8)] for i in active}
-        flat = []
-        for i in active:
-            for t in trials[i]:
-                p = thetas[i].copy()
-                p[frees[i]] += t * steps[i][0]
-                flat.append(p)
-        vals = batch_eval(np.array(flat))
-        pos = 0
-        for i in active:
-            n = len(trials[i])
-            block = vals[pos:pos + n]
-            pos += n
-            best = int(np.argmin(block))
-            direction, f0 = steps[i]
-            if block[best] <= f0:
-                moved = trials[i][best] * direction
-                thetas[i][frees[i]] += moved
-                small = np.max(np.abs(moved)) < tol * (1 + np.max(np.abs(thetas[i])))
-                if small or f0 - block[best] < 1e-10:
-                    done[i] = True
-                    state[i] = NewtonState(thetas[i].copy(), float(block[best]), state[i].hessian, settled[i])
-            else:
-                done[i] = True
-                state[i] = NewtonState(thetas[i].copy(), f0, state[i].hessian, settled[i])
+            gain = float(-grad @ direction)
+            settled = gain <= 1e-6 + 1e-12 * abs(f0)
+            direction *= min(1.0, LONGEST_STEP / max(np.max(np.abs(direction)), 1e-300))
+            small = before and np.max(np.abs(thetas[i] - before.theta)) < tol * (1 + np.max(np.abs(thetas[i])))
+            if small or (before and before.deviance - f0 < 1e-10):
+                done[i], state[i].converged = True, settled
+                continue
+            steps[i] = direction, settled
+            thetas[i][frees[i]] += direction
+            if gain <= 1e-8 + 1e-13 * abs(f0):  # the last step gains half of this, too little to look at
+                done[i], state[i] = True, NewtonState(thetas[i].copy(), f0 - gain / 2, hess, settled)
+        if not raised:
+            continue
+        shares = 0.5 ** np.arange(1, 9)
+        trials = []
+        for i in raised:
+            for share in shares:
+                trials.append(state[i].theta.copy())
+                trials[-1][frees[i]] += share * steps[i][0]
+        vals = np.nan_to_num(batch_eval(np.array(trials)), nan=np.inf)
+        for i, block, points in zip(raised, np.split(vals, len(raised)), np.split(np.array(trials), len(raised))):
+            best, before = int(np.argmin(block)), state[i]
+            thetas[i] = points[best].copy()
+            if not before.deviance - block[best] > 1e-10 + 1e-13 * abs(before.deviance):
+                done[i], before.converged = True, steps[i][1]
     return state
 
 
@@ -274,7 +356,8 @@ def fit(data: GlmmData, beta0: np.ndarray, sigma0: float = 1.0, iterations: int
     """Maximise the Laplace likelihood over (beta, sigma); standard errors from the inverse Hessian."""
     start = np.concatenate([np.asarray(beta0, float), [sigma0]])
     q = len(start)
-    st = minimise(lambda pts: deviances(data, pts), [start], [list(range(q))], iterations)[0]
+    st = minimise(lambda pts: deviances(data, pts), [start], [list(range(q))], iterations,
+                  batch_derivatives=lambda pts: derivatives(data, pts))[0]
     cov = 2.0 * np.linalg.pinv(st.hessian)
     se = np.sqrt(np.maximum(np.diag(cov)[:-1], 0.0))
     return GlmmFit(st.theta[:-1], se, abs(st.theta[-1]), st.deviance, st.converged, data.n_used,

@@ -143,13 +143,14 @@ def flags_poisson_glmm(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.lit(n_dropped).cast("bigint").alias("n_dropped"), "converged")
 
 
-def _held_fits(evaluate, starts: list[np.ndarray], held: list[int]) -> list[glmm.NewtonState]:
+def _held_fits(evaluate, starts: list[np.ndarray], held: list[int], derivatives=None) -> list[glmm.NewtonState]:
     """Fit all parameters but the held one from each start, going on for as long as a fit that has not converged improves."""
     frees = [[i for i in range(len(start)) if i != j] for start, j in zip(starts, held)]
-    states = glmm.minimise(evaluate, starts, frees)
+    states = glmm.minimise(evaluate, starts, frees, batch_derivatives=derivatives)
     while True:
         open_fits = [k for k, state in enumerate(states) if not state.converged]
-        again = glmm.minimise(evaluate, [states[k].theta for k in open_fits], [frees[k] for k in open_fits]) if open_fits else []
+        again = glmm.minimise(evaluate, [states[k].theta for k in open_fits], [frees[k] for k in open_fits],
+                              batch_derivatives=derivatives) if open_fits else []
         better = [(k, new) for k, new in zip(open_fits, again) if new.converged or new.deviance < states[k].deviance - 1e-7]
         if not better:
             return states
@@ -157,24 +158,31 @@ def _held_fits(evaluate, starts: list[np.ndarray], held: list[int]) -> list[glmm
             states[k] = new
 
 
-def profile_intervals(evaluate, state: glmm.NewtonState, names: list[str], cutoff: float = CHI2_1_95) -> dict:
+def profile_intervals(evaluate, state: glmm.NewtonState, names: list[str], cutoff: float = CHI2_1_95, derivatives=None) -> dict:
     """Profile-likelihood interval (lower, upper) of every parameter, all bounds searched together.
 
-    ``evaluate`` gives the deviance at each of a list of points, so all bounds share its passes over the data. A search
-    walks outwards from the estimate, twice as far each time, until the deviance with the parameter held there and the
-    others fitted has risen by ``cutoff``. It then narrows that bracket by interpolating the signed root of the rise,
-    which is nearly linear, or by halving where that gains little. A bound is None only if the deviance has not
+    ``evaluate`` gives the deviance at each of a list of points, and ``derivatives`` also its gradient and Hessian (without
+    it they are taken from differences), so all bounds share the passes over the data. A search walks outwards from the
+    estimate, from the second step on twice as far each time, until the deviance with the parameter held there and the others
+    fitted has risen by ``cutoff``. It then narrows that bracket by interpolating the signed root of the rise, which is
+    nearly linear, or by halving where that gains little. A bound is None only if the deviance has not
     risen enough at ``FARTHEST`` either; the last parameter is a standard deviation and stops at 0.
     """
     best, target = state.theta.copy(), math.sqrt(cutoff)
     best[-1] = abs(best[-1])
-    errors = np.sqrt(np.maximum(np.diag(2.0 * np.linalg.pinv(state.hessian)), 1e-12))
+    covariance = 2.0 * np.linalg.pinv(state.hessian)
+    if state.theta[-1] < 0:
+        covariance[-1] *= -1
+        covariance[:, -1] *= -1
+    variances = np.maximum(np.diag(covariance), 1e-12)
+    errors = np.sqrt(variances)
     deviation = len(best) - 1
 
     def limited(j: int, value: float) -> float:
         return float(np.clip(value, 0.0 if j == deviation else -FARTHEST, FARTHEST))
 
-    searches = {(j, side): {"inside": (best[j], 0.0), "outside": None, "theta": best, "step": min(target * errors[j], 4.0), "halve": False}
+    searches = {(j, side): {"inside": (best[j], 0.0), "outside": None, "theta": best, "beyond": None,
+                            "step": min(target * errors[j], 4.0), "halve": False}
                 for j in range(len(best)) for side in (-1, 1)}
     bounds = {}
     while len(bounds) < len(searches):
@@ -188,19 +196,26 @@ def profile_intervals(evaluate, state: glmm.NewtonState, names: list[str], cutof
                 value = (inside + outside[0]) / 2
             else:
                 value = inside + (target - low) / (outside[1] - low) * (outside[0] - inside)
+            # the other parameters start where the fits so far let them expect to end
             start = search["theta"].copy()
+            if search["beyond"] is not None:
+                start += (value - inside) / (outside[0] - inside) * (search["beyond"] - start)
+            elif inside == best[j]:
+                start += np.clip((value - inside) * covariance[:, j] / variances[j], -1.0, 1.0)
             start[j] = value
             starts.append(start)
-        fits = _held_fits(evaluate, starts, [j for j, _ in open_searches])
+        fits = _held_fits(evaluate, starts, [j for j, _ in open_searches], derivatives)
         for ((j, side), search), start, fit in zip(open_searches.items(), starts, fits):
             value, root = float(start[j]), math.sqrt(max(fit.deviance - state.deviance, 0.0))
             width = abs(search["outside"][0] - search["inside"][0]) if search["outside"] else math.inf
+            first = search["inside"][0] == best[j]
             if root <= target:
                 search["inside"], search["theta"] = (value, root), fit.theta
             else:
-                search["outside"] = (value, root)
+                search["outside"], search["beyond"] = (value, root), fit.theta
             if search["outside"] is None:
-                search["step"] *= 2
+                # the first step often ends just before the bound, so the second goes little beyond it
+                search["step"] *= min(2.0, 2 * target / root - 0.999) if first and root > 0 else 2.0
                 if value == limited(j, side * math.inf):
                     bounds[j, side] = 0.0 if j == deviation and side < 0 else None
                 continue
@@ -215,7 +230,8 @@ def glmm_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% profile-likelihood intervals for every parameter of the sleep-flag Poisson mixed model."""
     data, fitted, state, names, _, _ = _flags_fit(spark, data_dir)
     try:
-        intervals = profile_intervals(lambda points: glmm.deviances(data, points), state, names + ["sd_csduid"])
+        intervals = profile_intervals(lambda points: glmm.deviances(data, points), state, names + ["sd_csduid"],
+                                      derivatives=lambda points: glmm.derivatives(data, points))
     finally:
         data.collapsed.unpersist()
     order = ["sd_csduid"] + names

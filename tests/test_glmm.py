@@ -101,3 +101,15 @@ def test_fit_is_a_minimum_and_does_not_depend_on_partitioning(spark, family):
             theta[i] += step
             assert _direct_deviance(groups, theta[:2], theta[2], family) >= best - 1e-6
     assert 0.4 < a.beta[1] < 1.4 and a.sigma > 0.2
+
+
+@pytest.mark.parametrize("family", [glmm.BINOMIAL, glmm.POISSON])
+def test_derivatives_match_finite_differences(spark, family):
+    df = spark.createDataFrame(_made_up(family), "g string, x1 double, y double, d double")
+    data = glmm.prepare(df, "g", ["x1"], "y", family, exposure="d" if family == glmm.POISSON else None)
+    points = [np.array([-0.5, 0.9, 0.8]), np.array([0.1, 0.3, -0.4]), np.array([-1.0, 1.2, 0.0])]
+    wanted = glmm._differences(lambda p: glmm.deviances(data, p), points, [[0, 1, 2]] * 3)
+    for got, want in zip(glmm.derivatives(data, np.array(points)), wanted, strict=True):
+        for a, b in zip(got, want, strict=True):
+            assert np.allclose(a, b, rtol=1e-5, atol=1e-3)
+    data.collapsed.unpersist()

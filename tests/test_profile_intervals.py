@@ -53,3 +53,14 @@ def test_only_unreachable_bounds_are_missing():
     intervals = profile_intervals(evaluate, fitted(evaluate), ["a", "b", "sd"])
     assert intervals["b"][0] is None and math.isfinite(intervals["b"][1]) and intervals["b"][1] < 0
     assert all(math.isfinite(v) for name in ("a", "sd") for v in intervals[name])
+
+
+def test_all_bounds_take_few_passes_over_the_data():
+    evaluate, passes = model(0.8, 0.6), []
+
+    def counted(points):
+        passes.append(len(points))
+        return evaluate(points)
+
+    profile_intervals(counted, fitted(evaluate), ["a", "b", "sd"])
+    assert len(passes) <= 40
