@@ -32,16 +32,19 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def file_stream(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table read as a stream of files; the schema is taken from the Parquet footers.
 
+    A batch takes every file that has arrived since the last one. A backlog thus costs one join to the cohort and one
+    rebuild of the result, which would otherwise be repeated for each file and grow with the square of the history.
+
     A table stored as a folder is watched as that folder; a table stored as one file is
     watched in its parent folder through a file-name filter, so new files of other tables
     are never picked up.
     """
     path = table_path(data_dir, table)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
     if _is_directory(spark, path):
         return reader.parquet(path)
     parent, name = path.rsplit("/", 1)

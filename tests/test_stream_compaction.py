@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cohortlab.streaming.events import partial_batches
+from cohortlab.streaming.events import file_stream, partial_batches
 
 
 def _write_files(spark, folder, start, count):
@@ -48,3 +48,20 @@ def test_compacted_results_match_plain_sums_across_restart(spark):
     assert "upto=7" in os.listdir(os.path.join(root, "out", "compact"))
     plain = _run(spark, src, os.path.join(root, "plain"), compact_every=0)
     assert plain == second
+
+
+def test_files_that_arrived_together_are_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table, out = f"{root}/counts.parquet", f"{root}/out"
+
+    def total(rows):
+        return rows.groupBy("key").agg(F.sum("v").alias("v"))
+
+    for start, files, batches in ((0, 4, ["batch=0"]), (100, 3, ["batch=0", "batch=1"])):
+        # made-up keyed counts for the test
+        spark.range(start, start + 30, 1, files).select((F.col("id") % 3).alias("key"), F.col("id").alias("v")) \
+            .write.mode("append").parquet(table)
+        partial_batches(file_stream(spark, root, "counts"), out, total, total, True, total)
+        assert sorted(name for name in os.listdir(f"{out}/partials") if name.startswith("batch=")) == batches
+        got = {r.key: r.v for r in spark.read.parquet(f"{out}/result").collect()}
+        assert got == {r.key: r.v for r in total(spark.read.parquet(table)).collect()}
