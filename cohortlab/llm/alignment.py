@@ -35,6 +35,9 @@ BUCKETS, RUN_LINKS, MERGED_RUNS = 8, 2_000_000, 64
 ID_BITS = 20
 #: Chunks that are encoded as one text, and such texts that are encoded at a time.
 JOINED_CHUNKS = 50
+#: Bytes of text that are aligned at a time, and characters of chunks that a worker remembers. A chunk's groups and links
+#: take several times the memory of its characters.
+SLICE_BYTES, REMEMBERED_CHARACTERS = 1_000_000, 1_000_000
 #: Rows of the written alignment: a document's, or a run's of one bucket.
 ALIGNED = pa.schema({
     "run": pa.int64(), "row": pa.int32(), "doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_links": pa.int64(),
@@ -72,7 +75,7 @@ class Aligner:
         self._b_lengths = np.array(list(map(len, self.b_bytes)))
         ids = range(max(len(self._a_lengths), len(self.b_bytes)))
         self._names = np.array([[f"{n}{mark}" for n in ids] for mark in ",|;"], object)
-        self._chunks = ChunkTable(SHARED_BORDERS, self._align)
+        self._chunks = ChunkTable(SHARED_BORDERS, self._align, REMEMBERED_CHARACTERS)
 
     def _encode_a(self, chunks: list[str]) -> np.ndarray:
         """Ids of all chunks, many of which are encoded as one text: only white space after a chunk's first space
@@ -190,7 +193,7 @@ def align_documents(documents: DataFrame, folder: str, byte_model: str, piece_mo
             return aligned_rows(len(found), run=[run] * len(found), bucket=bucket, pairs=pairs, members=members)
 
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 groups, new, n_a, n_b = zip(*tokens.align([text or "" for text in part.column("text").to_pylist()]))
                 n_links = [len(found) // 8 for found in new]
                 yield aligned_rows(len(new), run=[run] * len(new), row=range(len(counts), len(counts) + len(new)),

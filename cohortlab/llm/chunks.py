@@ -23,8 +23,8 @@ class ChunkTable(Generic[Entry]):
     at hand, however large the vocabulary grows.
     """
 
-    def __init__(self, border: str, work_out: Callable[[list[str]], Iterable[Entry]]):
-        self._border, self._work_out = re.compile(border), work_out
+    def __init__(self, border: str, work_out: Callable[[list[str]], Iterable[Entry]], remembered: int = REMEMBERED_CHARACTERS):
+        self._border, self._work_out, self._remembered = re.compile(border), work_out, remembered
         self._known: dict[str, Entry] = {}
         self._characters = 0
 
@@ -32,7 +32,7 @@ class ChunkTable(Generic[Entry]):
         """The entries of each text's chunks, in order."""
         split = [self._border.split(text) for text in texts]
         distinct = set().union(*split)
-        if self._characters > REMEMBERED_CHARACTERS:
+        if self._characters > self._remembered:
             self._known = {chunk: self._known[chunk] for chunk in distinct if chunk in self._known}
             self._characters = sum(map(len, self._known))
         known = self._known
@@ -43,11 +43,11 @@ class ChunkTable(Generic[Entry]):
             yield [known[chunk] for chunk in chunks]
 
 
-def text_slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that the texts of a slice hold about ``SLICE_BYTES``."""
+def text_slices(batch: pa.RecordBatch, text: str, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the texts of a slice hold about ``slice_bytes``."""
     start, held = 0, 0
     for row, size in enumerate(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()):
-        if held and held + size > SLICE_BYTES:
+        if held and held + size > slice_bytes:
             yield batch.slice(start, row - start)
             start, held = row, 0
         held += size

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortlab.llm import alignment, pieces
+from cohortlab.llm.chunks import ChunkTable
 from cohortlab.llm.common import run_folder
 
 MARKS = [" ", " ", "  ", "   ", "\n", "\t", "\n\n ", "▁", "▁▁", " ", "　", "\x1c", "\x85", "​", "\x00", "<s>", "</s>", "<0x41>",
@@ -111,3 +112,11 @@ def test_alignment_of_tables_without_tokens(spark, tmp_path):
     for name, rows in {"empty": [], "blank": [(1, None), (2, "")]}.items():
         spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
         assert sorted(map(tuple, alignment.aligned_documents(spark, f"{tmp_path}/{name}").collect())) == [(k, 0, 0, 0, 0, 0, 0, "") for k, _ in rows]
+
+
+def test_chunks_beyond_the_remembered_characters_are_forgotten():
+    table = ChunkTable(r"(?<=\w)(?= )", lambda chunks: [chunk.upper() for chunk in chunks], remembered=50)
+    for k in range(40):
+        text = f"word{k} word{k + 1} common"
+        assert "".join(next(iter(table.entries([text])))) == text.upper()
+        assert sum(map(len, table._known)) <= 50 + len(text)
