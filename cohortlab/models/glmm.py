@@ -358,6 +358,9 @@ def fit(data: GlmmData, beta0: np.ndarray, sigma0: float = 1.0, iterations: int
     q = len(start)
     st = minimise(lambda pts: deviances(data, pts), [start], [list(range(q))], iterations,
                   batch_derivatives=lambda pts: derivatives(data, pts))[0]
+    _, _, hessian = derivatives(data, np.array([st.theta]))[0]  # the state's own is from before the last step
+    if np.isfinite(hessian).all():
+        st.hessian = hessian
     cov = 2.0 * np.linalg.pinv(st.hessian)
     se = np.sqrt(np.maximum(np.diag(cov)[:-1], 0.0))
     return GlmmFit(st.theta[:-1], se, abs(st.theta[-1]), st.deviance, st.converged, data.n_used,
