Near duplicates: cut and sketch many texts at once

Symptom: op5_near_duplicates spends most of its CPU time in Python: 314 of 380 CPU seconds per GB, on 0.51 GB of documents.
Evidence: a profile shows dozens of small array calls for each text, every word hashed again wherever it occurs, and np.unique hashing values that only need sorting; comparing groups adds a pandas conversion for each group.
Fix: shingle sets and sketches are computed for slices of 0.5 MB of text, each distinct word of a slice is hashed once, and groups are compared as Arrow tables. Hashes, registers and groups stay the same.
Effect: at 0.6 GB of input CPU 941 -> 674 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 15664 -> 11659 s, shuffle 13.51 -> 13.51 GB, spill 0.00 -> 0.00 GB, read 14.66 -> 14.66 GB, longest task 363 -> 264 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 2532 -> 2001 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 163 -> 134 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -24,6 +24,8 @@ BANDS, BAND_REGISTERS = 25, 4
 ESTIMATE_MARGIN = 0.2
 #: Documents that are compared in one task.
 TASK_DOCUMENTS = 1000
+#: Bytes of text that are cut into shingles at a time; a longer text is taken whole.
+SLICE_BYTES = 500_000
 
 _BUCKET_BITS = REGISTERS.bit_length() - 1
 _rng = np.random.default_rng(20240229)
@@ -39,40 +41,73 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted 64-bit hashes of a text's distinct five-word shingles.
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch with a column ``text`` into slices of about ``SLICE_BYTES`` of text."""
+    lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    borders = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // SLICE_BYTES)) + 1
+    for start, end in zip([0, *borders.tolist()], [*borders.tolist(), len(batch)]):
+        yield batch.slice(start, end - start)
 
-    Words are runs of anything but ASCII white space, with A-Z in lower case. Fewer than five words are one
-    shingle; without words the set is empty.
-    """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
-    n = max(1, len(words) - SHINGLE_WORDS + 1)
-    total = np.full(n, min(len(words), SHINGLE_WORDS), np.uint64)
-    for k, factor in enumerate(_FACTORS[:len(words)]):
-        total += hashes[k:k + n] * factor
-    return np.unique(_mix(total))
 
+def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted 64-bit hashes of each text's distinct five-word shingles, text after text, and how many each text has.
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """HyperMinHash registers (uint16) of a non-empty sorted set.
+    Words are runs of anything but ASCII white space, with A-Z in lower case. Fewer than five words are one
+    shingle; without words the set is empty. A word that many of the texts hold is hashed once.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    encoded = split.flatten().dictionary_encode()
+    vocabulary, words = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False), encoded.indices.to_numpy()
+    hashes = np.fromiter(map(xxh64_intdigest, vocabulary), np.uint64, len(vocabulary))
+    filled = (vocabulary != b"")[words]  # blanks at a text's ends leave empty words
+    text = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))[filled]
+    n_words = np.bincount(text, minlength=len(texts))
+
+    # a text of fewer than five words gets places of hash 0 behind them, which add nothing to its shingle
+    places = np.where(n_words > 0, np.maximum(n_words, SHINGLE_WORDS), 0)
+    placed = np.zeros(places.sum(), np.uint64)
+    placed[np.arange(len(text)) + (np.cumsum(places - n_words) - (places - n_words))[text]] = hashes[words[filled]]
+    sizes = np.maximum(places - SHINGLE_WORDS + 1, 0)
+    text = np.repeat(np.arange(len(texts)), sizes)
+    starts = np.arange(len(text)) + (np.cumsum(places - sizes) - (places - sizes))[text]
+    total = np.minimum(n_words, SHINGLE_WORDS).astype(np.uint64)[text]
+    for k, factor in enumerate(_FACTORS):
+        total += placed[starts + k] * factor
+
+    shingles, ends = _mix(total), np.cumsum(sizes)
+    for start, end in zip((ends - sizes).tolist(), ends.tolist()):
+        shingles[start:end].sort()
+    first = np.ones(len(shingles), bool)
+    first[1:] = (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])
+    return shingles[first], np.bincount(text[first], minlength=len(texts))
+
+
+def sketch(shingles: np.ndarray, sizes: np.ndarray | None = None) -> np.ndarray:
+    """HyperMinHash registers (uint16) of a non-empty sorted set, or a row for each of several sets of these sizes.
 
     A hash's upper bits choose its bucket; the smallest rest in the bucket is kept as its number of leading
     zeros and the bits after its first one. An empty bucket copies a filled one, chosen by a fixed order, so
     registers of small sets still agree with a chance of about the sets' similarity.
     """
-    edges = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(64 - _BUCKET_BITS)
-    first = np.searchsorted(shingles, edges)
-    filled = np.append(first[1:], len(shingles)) > first
-    rest = shingles[np.minimum(first, len(shingles) - 1)] << np.uint64(_BUCKET_BITS)
-    mantissa, exponent = np.frexp(rest.astype(float) + 1)
+    if sizes is None:
+        return sketch(shingles, np.array([len(shingles)]))[0]
+    bucket = np.repeat(np.arange(len(sizes)) * REGISTERS, sizes) + (shingles >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
+    first = np.flatnonzero(np.diff(bucket, prepend=-1))
+    mantissa, exponent = np.frexp((shingles[first] << np.uint64(_BUCKET_BITS)).astype(float) + 1)
     zeros = np.maximum(0, 64 - exponent).astype(np.uint16)
     bits = np.minimum((mantissa * 2 - 1) * 2**MANTISSA_BITS, 2**MANTISSA_BITS - 1).astype(np.uint16)
-    registers = (zeros << np.uint16(MANTISSA_BITS)) | bits
-    lender = _LOAN_ORDER[np.arange(REGISTERS), filled[_LOAN_ORDER].argmax(1)]
-    return registers[lender]
+    registers, filled = np.zeros((len(sizes), REGISTERS), np.uint16), np.zeros((len(sizes), REGISTERS), bool)
+    registers.flat[bucket[first]] = (zeros << np.uint16(MANTISSA_BITS)) | bits
+    filled.flat[bucket[first]] = True
+
+    row, empty = np.nonzero(~filled & filled.any(1, keepdims=True))
+    for order in _LOAN_ORDER.T[1:]:
+        if not len(row):
+            break
+        lent = filled[row, order[empty]]
+        registers[row[lent], empty[lent]] = registers[row[lent], order[empty[lent]]]
+        row, empty = row[~lent], empty[~lent]
+    return registers
 
 
 def chance_agreement(n: np.ndarray, m: np.ndarray) -> np.ndarray:
@@ -93,19 +128,20 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndar
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            s = shingle_set(text.as_py())
-            r = sketch(s) if len(s) else np.empty(0, np.uint16)
-            bands = _mix(np.ascontiguousarray(r[:BANDS * BAND_REGISTERS]).view(np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
-                         * np.uint64(0x9E3779B97F4A7C15)).view(np.int64) if len(s) else np.empty(0, np.int64)
-            rows.append((doc_id, len(s), int(s.sum(dtype=np.uint64).view(np.int64)),
-                         int(np.bitwise_xor.reduce(_mix(s + np.uint64(1)), initial=np.uint64(0)).view(np.int64)), bands))
-        ids, sizes, sums, xors, bands = zip(*rows) if rows else ([], [], [], [], [])
+    for part in (part for batch in batches for part in text_slices(batch)):
+        shingles, sizes = shingle_sets(part.column("text"))
+        some = sizes > 0
+        sums, xors = np.zeros(len(sizes), np.uint64), np.zeros(len(sizes), np.uint64)
+        if some.any():
+            starts = (np.cumsum(sizes) - sizes)[some]
+            sums[some] = np.add.reduceat(shingles, starts)
+            xors[some] = np.bitwise_xor.reduceat(_mix(shingles + np.uint64(1)), starts)
+        registers = np.ascontiguousarray(sketch(shingles, sizes)[some, :BANDS * BAND_REGISTERS]).view(np.uint64)
+        bands = _mix(registers + np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+        offsets = np.append(0, np.cumsum(some * BANDS)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(xors, pa.int64()),
-             pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_sum", "set_xor", "bands"])
+            [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums.view(np.int64)), pa.array(xors.view(np.int64)),
+             pa.ListArray.from_arrays(offsets, bands.ravel())], ["doc_id", "n_shingles", "set_sum", "set_xor", "bands"])
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -134,7 +170,7 @@ def linked_pairs(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Itera
     Sketches first leave out documents that look like no other; the rest are confirmed on full sets.
     """
     sizes = np.array([len(s) for s in sets])
-    registers = np.array([sketch(s) for s in sets])
+    registers = sketch(np.concatenate(sets), sizes)
     close = np.zeros(len(sets), bool)
     for k in range(len(sets) - 1):
         alike = estimated_similarity(registers[k], registers[k + 1:], sizes[k:k + 1], sizes[k + 1:]) >= percent / 100 - ESTIMATE_MARGIN
@@ -184,13 +220,17 @@ def near_duplicate_groups(documents: DataFrame, folder: str, percent: int = 80)
     candidates = connected_components(ties, f"{folder}/candidates").select(F.col("node").alias("doc_id"),
                                                                           F.col("component_id").alias("tied"))
 
-    def confirm(batch: pd.DataFrame) -> pd.DataFrame:
-        pairs = list(linked_pairs(batch["doc_id"].to_numpy(), [shingle_set(t) for t in batch["text"]], percent))
-        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+    def confirm(group: pa.Table) -> pa.Table:
+        sets = []
+        for part in (part for batch in group.to_batches() for part in text_slices(batch)):
+            shingles, sizes = shingle_sets(part.column("text"))
+            sets += np.split(shingles, np.cumsum(sizes)[:-1])
+        pairs = np.array(list(linked_pairs(group["doc_id"].to_numpy(), sets, percent)), np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     tasks = block_tasks(candidates, "tied", "doc_id", TASK_DOCUMENTS)
     links = (documents.join(tasks.hint("merge"), "doc_id").groupBy("tied", "task_i", "task_j")
-             .applyInPandas(confirm, "a long, b long"))
+             .applyInArrow(confirm, "a long, b long"))
     groups = connected_components(links, f"{folder}/groups")
 
     grouped = (classes.join(groups, classes["first_id"] == groups["node"], "left")

@@ -65,6 +65,27 @@ def test_large_candidate_groups_are_split_without_losing_links(spark, monkeypatc
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_shingle_sets_of_many_texts_hash_each_word_once(rows, monkeypatch):
+    texts = [t for _, t, *_ in rows] + ["", " a b\x0bc\td ", "a b c d e", None, "a b c d e a b c d e a"]
+    hashed, digest = [], near_duplicates.xxh64_intdigest
+    monkeypatch.setattr(near_duplicates, "xxh64_intdigest", lambda word: hashed.append(word) or digest(word))
+    values, sizes = near_duplicates.shingle_sets(pa.array(texts))
+    assert len(hashed) == len(set(hashed))
+    assert sizes.tolist() == [len(shingles(t)) for t in texts]
+    alone = [near_duplicates.shingle_sets(pa.array([t], pa.string()))[0] for t in texts]
+    assert values.tolist() == np.concatenate(alone).tolist()
+    some = [s for s in alone if len(s)]
+    assert (near_duplicates.sketch(np.concatenate(some), np.array([len(s) for s in some])) == [near_duplicates.sketch(s) for s in some]).all()
+
+
+def test_sketches_do_not_depend_on_slices(rows, monkeypatch):
+    batch = pa.RecordBatch.from_pydict({"doc_id": [k for k, *_ in rows], "text": [t for _, t, *_ in rows]})
+    whole = pa.Table.from_batches(near_duplicates._sketches(iter([batch])))
+    monkeypatch.setattr(near_duplicates, "SLICE_BYTES", 1000)
+    assert len(list(near_duplicates.text_slices(batch))) > 5
+    assert pa.Table.from_batches(near_duplicates._sketches(iter([batch]))).to_pylist() == whole.to_pylist()
+
+
 def test_sketch_estimates_similarity():
     pick = np.random.default_rng(1)
     shared, own = np.unique(pick.integers(0, 2**64, 900, np.uint64)), pick.integers(0, 2**64, (2, 50), np.uint64)
