@@ -1,4 +1,4 @@
-"""Phrases whose words keep company: stripes count what follows each prefix, one phrase length after another."""
+"""Phrases whose words keep company: stripes count what follows each word, one phrase length after another."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ NO_LANGUAGE = "und"
 PIECE_BORDERS = r"[.,;:!?\x0A-\x0D]+"
 #: Bytes of text that a task counts at a time.
 COUNTED_BYTES = 16_000_000
-#: A prefix is wide if it makes up one in so many of all words, so there are never more wide prefixes than this.
+#: A word is wide if it makes up one in so many of all words, so there are never more wide words than this.
 WIDE_SHARE = 1000
 #: Bits of the filter of frequent phrases. It has this size for every corpus; a fuller filter lets more rare
 #: phrases through, which costs time and changes nothing.
@@ -56,18 +56,21 @@ def phrase_hashes(words: Iterable[np.ndarray]) -> np.ndarray:
     return reduce(step, words)
 
 
-def stripes(lang: str, texts: pa.Array, size: int, shards: int, frequent: np.ndarray | None, wide: np.ndarray | None) -> pa.RecordBatch:
-    """Count phrases of ``size`` words as stripes: what follows each prefix, and how often.
+def stripes(lang: str, texts: pa.Array, size: int, shards: int, frequent: np.ndarray | None, wide: np.ndarray | None,
+            shares: np.ndarray | None) -> pa.RecordBatch:
+    """Count phrases of ``size`` words as stripes: what follows each first word, and how often.
 
     Only phrases whose first and last ``size - 1`` words both pass the filter ``frequent`` are counted. Stripes of
-    prefixes whose hashes are in ``wide`` are dealt into ``shards`` parts by the next word, so that several tasks merge
-    them. For single words the prefix is empty and wide, and the stripe's total stands beside a null.
+    words whose hashes are in ``wide`` (in order) are dealt into parts by what follows, so that several tasks merge
+    them: as large a part of ``shards`` as the word's share of all words. Single words follow an empty first word whose
+    share is 1, and their total stands beside a null.
     """
     vocabulary, words = split_words(texts)
     hashes = word_hashes(lang, vocabulary.to_pylist())
     ends = np.flatnonzero(words < 0)
     to_end = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(words))
     starts = to_end >= size
+    parts = np.full(len(vocabulary), shards, np.uint64)
     if size > 1:
         at = np.flatnonzero(to_end >= size - 1)
         known = phrase_hashes(hashes[words[at + k]] for k in range(size - 1))
@@ -75,43 +78,44 @@ def stripes(lang: str, texts: pa.Array, size: int, shards: int, frequent: np.nda
         passed = np.zeros(len(words) + 1, bool)
         passed[at] = frequent[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)
         starts &= passed[:-1] & passed[1:]
-        is_wide = np.zeros(len(words), bool)
-        is_wide[at] = np.isin(known, wide)
+        is_wide = np.isin(hashes, wide)
+        parts[:] = 1
+        parts[is_wide] = np.ceil(shares * shards)[np.searchsorted(wide, hashes[is_wide])]
     at = np.flatnonzero(starts)
 
-    prefix, following = np.zeros(len(at), np.int64), words[at + size - 1]
-    for k in range(size - 1):
-        prefix = np.unique(prefix * len(vocabulary) + words[at + k], return_inverse=True)[1]
-    shard = (hashes % np.uint64(shards)).astype(np.int64)[following]
-    if size > 1:
-        shard[~is_wide[at]] = 0
-    key = (prefix * shards + shard) * len(vocabulary) + following
-    distinct, first, counts = np.unique(key, return_index=True, return_counts=True)
-    heads = np.flatnonzero(np.diff(distinct // len(vocabulary), prepend=-1))
-
-    named = at[first[heads]]
-    prefixes = [vocabulary.take(pa.array(words[named + k])) for k in range(size - 1)]
-    prefixes = joined(*prefixes) if prefixes else pa.array([""] * len(heads), pa.large_string())
-    shard, following = shard[first[heads]], vocabulary.take(pa.array(words[at[first] + size - 1]))
-    heads = np.append(heads, len(distinct))
+    first, rest = words[at] if size > 1 else np.zeros(len(at), np.int64), range(min(1, size - 1), size)
+    following = words[at + rest[0]]
+    for k in rest[1:]:
+        following = np.unique(following * len(vocabulary) + words[at + k], return_inverse=True)[1]
+    shard = (phrase_hashes(hashes[words[at + k]] for k in rest) % parts[words[at]]).astype(np.int64)
+    n_following = following.max(initial=0) + 1
+    distinct, found, counts = np.unique((first * shards + shard) * n_following + following, return_index=True, return_counts=True)
+    heads = np.flatnonzero(np.diff(distinct // n_following, prepend=-1))
+
+    seen = at[found]
+    following = [vocabulary.take(pa.array(words[seen + k])) for k in rest]
+    following = joined(*following) if len(rest) > 1 else following[0]
+    first = vocabulary.take(pa.array(words[seen[heads]])) if size > 1 else pa.array([""] * len(heads), pa.large_string())
+    shard = shard[found[heads]]
+    heads = np.append(heads, len(distinct)).astype("i4")
+    stripe = pc.binary_join(pa.ListArray.from_arrays(heads, following.cast(pa.string())), ",")
     if size == 1:
-        prefixes, following = pa.concat_arrays([prefixes, pa.array([""], pa.large_string())]), pa.concat_arrays([following, pa.nulls(1, pa.large_string())])
-        shard, counts, heads = np.append(shard, 0), np.append(counts, len(at)), np.append(heads, len(distinct) + 1)
-    offsets = pa.array(heads.astype("i4"))
+        first, stripe = pa.concat_arrays([first, pa.array([""], pa.large_string())]), pa.concat_arrays([stripe, pa.nulls(1, pa.string())])
+        shard, counts, heads = np.append(shard, 0), np.append(counts, len(at)), np.append(heads, heads[-1] + 1).astype("i4")
     return pa.RecordBatch.from_pydict({
-        "lang": pa.array([lang] * len(prefixes), pa.string()), "prefix": prefixes.cast(pa.string()), "shard": pa.array(shard, pa.int32()),
-        "following": pa.ListArray.from_arrays(offsets, following.cast(pa.string())),
-        "counts": pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64()))})
+        "lang": pa.array([lang] * len(first), pa.string()), "first": first.cast(pa.string()), "shard": pa.array(shard, pa.int32()),
+        "following": stripe, "counts": pa.ListArray.from_arrays(heads, pa.array(counts, pa.int64()))})
 
 
 def count_phrases(documents: DataFrame, size: int, least: int, *filters: np.ndarray) -> DataFrame:
     """Phrases of ``size`` words that occur at least ``least`` times in a language: lang, prefix, word, phrase, f.
 
-    Stripes travel whole and are merged word by word where they meet. ``filters`` are those of ``prefix_filters``.
+    Stripes travel whole, with what follows as one text, and are merged phrase by phrase where they meet. ``filters`` are
+    those of ``prefix_filters``.
     """
     spark = documents.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = spark.sparkContext.broadcast(filters or (None, None))
+    shared = spark.sparkContext.broadcast(filters or (None, None, None))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_bytes = [], 0
@@ -132,16 +136,20 @@ def count_phrases(documents: DataFrame, size: int, least: int, *filters: np.ndar
         if held:
             yield from counted()
 
-    counted = documents.mapInArrow(count, "lang string, prefix string, shard int, following array<string>, counts array<long>")
-    entry = F.explode(F.arrays_zip(F.col("following").alias("word"), F.col("counts").alias("n"))).alias("entry")
-    return (counted.repartition("lang", "prefix", "shard").select("lang", "prefix", "shard", entry)
-            .groupBy("lang", "prefix", "shard", F.col("entry.word").alias("word")).agg(F.sum("entry.n").alias("f"))
-            .where((F.col("f") >= least) | F.col("word").isNull())
-            .select("lang", "prefix", "word", F.ltrim(F.concat_ws(" ", "prefix", "word")).alias("phrase"), "f"))
+    counted = documents.mapInArrow(count, "lang string, first string, shard int, following string, counts array<long>")
+    # no word holds a comma, which ends pieces
+    following = F.coalesce(F.split("following", ","), F.array(F.lit(None).cast("string")))
+    entry = F.explode(F.arrays_zip(following.alias("rest"), F.col("counts").alias("n"))).alias("entry")
+    phrase = F.ltrim(F.concat_ws(" ", "first", "rest"))
+    return (counted.repartition("lang", "first", "shard").select("lang", "first", "shard", entry)
+            .groupBy("lang", "first", "shard", F.col("entry.rest").alias("rest")).agg(F.sum("entry.n").alias("f"))
+            .where((F.col("f") >= least) | F.col("rest").isNull())
+            .select("lang", F.substring_index(phrase, " ", size - 1).alias("prefix"), F.substring_index("rest", " ", -1).alias("word"),
+                    phrase.alias("phrase"), "f"))
 
 
-def prefix_filters(phrases: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """A bit filter of fixed size that every phrase of the table passes, and the hashes of wide phrases."""
+def prefix_filters(phrases: DataFrame, words: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A bit filter of fixed size that every phrase of the table passes, hashes of wide words in order, and their shares."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,8 +162,10 @@ def prefix_filters(phrases: DataFrame, n_words: int) -> tuple[np.ndarray, np.nda
               .groupBy(F.expr("place div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("bits")).toArrow())
     bits = np.zeros(FILTER_BITS // 64, np.uint64)
     bits[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    wide = phrases.where(F.col("f") * WIDE_SHARE >= n_words).select("lang", "phrase").collect()
-    return bits, np.array([phrase_hashes(word_hashes(lang, phrase.split(" "))[:, None])[0] for lang, phrase in wide], np.uint64)
+    wide = words.where(F.col("f") * WIDE_SHARE >= n_words).select("lang", "word", "f").collect()
+    hashes = np.array([word_hashes(lang, [word])[0] for lang, word, _ in wide], np.uint64)
+    order = np.argsort(hashes)
+    return bits, hashes[order], np.array([f / n_words for *_, f in wide], float)[order]
 
 
 def find_collocations(documents: DataFrame, folder: str, longest: int = 4, least: int = 30, top: int = 2000) -> DataFrame:
@@ -176,7 +186,7 @@ def find_collocations(documents: DataFrame, folder: str, longest: int = 4, least
     levels = [words.where("word IS NOT NULL")]
     n_words = words.where("word IS NULL").agg(F.sum("f")).first()[0] or 0
     for size in range(2, longest + 1):
-        levels.append(stored(count_phrases(texts, size, least, *prefix_filters(levels[-1], n_words)), folder, f"phrases-{size}"))
+        levels.append(stored(count_phrases(texts, size, least, *prefix_filters(levels[-1], levels[0], n_words)), folder, f"phrases-{size}"))
     known = reduce(DataFrame.union, levels).select("lang", "phrase", "f")
 
     longer = reduce(DataFrame.union, levels[2:]) if levels[2:] else levels[0].limit(0)

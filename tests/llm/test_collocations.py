@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +60,19 @@ def test_a_full_filter_changes_nothing(spark, rows, monkeypatch):
     assert sorted(map(tuple, collocations.find_collocations(docs, run_folder(spark, "t")).collect())) == sorted(brute_force(rows, 30, 2000))
 
 
+@pytest.mark.parametrize("size", [2, 3])
+def test_stripes_are_dealt_by_a_words_share_of_the_corpus(size):
+    text = " ".join(f"the w{k} of v{k % 7}" for k in range(400))
+    wide, everything = np.sort(collocations.word_hashes("en", ["the", "of"])), np.full(16, 2**64 - 1, np.uint64)
+    found = collocations.stripes("en", pa.array([text], pa.large_string()), size, 40, everything, wide, np.array([0.05, 0.05])).to_pylist()
+    assert {w: sum(r["first"] == w for r in found) for w in ("the", "of", "w3")} == {"the": 2, "of": 2, "w3": 1}
+    counted = Counter()
+    for r in found:
+        counted.update({f"{r['first']} {rest}": n for rest, n in zip(r["following"].split(","), r["counts"], strict=True)})
+    words = text.split()
+    assert counted == Counter(" ".join(words[k:k + size]) for k in range(len(words) - size + 1))
+
+
 def test_collocations_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "text string, lang string")
     assert collocations.find_collocations(docs, run_folder(spark, "t")).count() == 0
