Languages: draw the texts to learn from without moving any

Symptom: op1_languages shuffles 89 MB on 0.10 GB of documents.
Evidence: 88 MB of it are all labelled texts, dealt by language to be joined with the number of documents of each language, though only about 2000 texts of each are learned from.
Fix: these numbers are broadcast, so texts are drawn where they are read. They have one row per language, far less than the language model, which is broadcast already, holds for it. The same texts are drawn.
Effect: at 0.6 GB of input CPU 452 -> 456 s, shuffle 0.53 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 68 -> 67 MB; at 6 GB of input CPU 2864 -> 2894 s, shuffle 5.27 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 59 -> 63 s, peak JVM execution memory of a task 68 -> 67 MB; with hot keys, at 0.6 GB of input CPU 235 -> 237 s, shuffle 0.15 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -136,17 +136,23 @@ def label_words(texts: list[np.ndarray], penalty: float = SWITCH_PENALTY) -> lis
     return np.split(path[place], ends[:-1])
 
 
-def learn_languages(labelled: DataFrame, documents: int = LEARNED_DOCUMENTS) -> LanguageModel:
-    """Learn from labelled rows (doc_id, text, lang not null): about ``documents`` texts of each language.
+def learning_sample(labelled: DataFrame, documents: int) -> DataFrame:
+    """About ``documents`` rows of each language (lang, text), chosen by a hash of doc_id.
 
-    The sample is chosen by a hash of doc_id, so it is the same in every run. Only counts of hashed features and
-    scripts by language reach the driver; their number depends on the languages, not on the data's size.
+    The sizes have a row per language, far less than the model holds for it, so they go to the texts and no text is moved.
     """
     labelled = labelled.select("doc_id", "text", "lang")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.join(sizes, "lang").where(place * F.col("n") < documents).select("lang", "text")
+    return labelled.join(F.broadcast(sizes), "lang").where(place * F.col("n") < documents).select("lang", "text")
+
 
+def learn_languages(labelled: DataFrame, documents: int = LEARNED_DOCUMENTS) -> LanguageModel:
+    """Learn from labelled rows (doc_id, text, lang not null): about ``documents`` texts of each language.
+
+    The sample is chosen by a hash of doc_id, so it is the same in every run. Only counts of hashed features and
+    scripts by language reach the driver; their number depends on the languages, not on the data's size.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -165,7 +171,7 @@ def learn_languages(labelled: DataFrame, documents: int = LEARNED_DOCUMENTS) ->
             at = np.flatnonzero(counts)
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(at), "feature": pa.array(at, pa.int32()), "n": counts[at]})
 
-    counts = (sample.mapInArrow(count, "lang string, feature int, n double").groupBy("lang", "feature")
+    counts = (learning_sample(labelled, documents).mapInArrow(count, "lang string, feature int, n double").groupBy("lang", "feature")
               .agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())
     table = np.zeros((FEATURES + len(SCRIPTS), len(languages)))

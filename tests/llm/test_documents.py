@@ -224,6 +224,18 @@ def test_many_recurring_lines_of_an_empty_and_a_long_document(spark):
     assert dropped.columns == ["doc_id", "text", "branch", "lines_dropped"] and dropped.count() == 0
 
 
+def test_texts_stay_in_place_when_languages_are_sampled(spark):
+    rows = [(k % 90 if k % 7 else None, f"text {k}", ["en", "de", None][k % 3]) for k in range(300)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = languages.learning_sample(labelled, 20)
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    exchanged = [line for line in plan.splitlines() if "Exchange" in line]
+    assert "BroadcastHashJoin" in plan and len(exchanged) == 2 and "SortMergeJoin" not in plan  # both for the sizes
+    assert 0 < sample.count() < 200
+    every = languages.learning_sample(labelled, 1000).collect()
+    assert sorted(r.text for r in every) == sorted(text for _, text, lang in rows if lang)
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     got = languages.document_languages(spark, os.path.join(data_root, "sf0.01"))
     truth = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "lang")
